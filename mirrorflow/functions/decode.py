@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from mirrorflow.functions.values import (
     change_sequence_number,
+    rejection_sql,
+    typed_projection_sql,
     first_bad_field,
     first_null_key,
     image_field,
@@ -75,24 +77,24 @@ def classify(parsed: DataFrame, specs: Mapping[str, TableSpec]) -> DataFrame:
     """
     data = F.col("data")
     known = F.col("tag").isin(list(specs))
-    null_key = _per_tag(specs, lambda s: first_null_key(data, s))
-    bad_field = _per_tag(specs, lambda s: first_bad_field(data, s))
+    routed = parsed.withColumn("route", F.when(F.col("parsed") & known, F.col("tag")))
+    checked = routed.withColumn(
+        "_null_key", F.when(F.col("route").isNotNull(), _per_tag(specs, lambda s: first_null_key(data, s)))
+    ).withColumn(
+        "_bad_field", F.when(F.col("route").isNotNull(), _per_tag(specs, lambda s: first_bad_field(data, s)))
+    )
     reason = (
         F.when(~F.col("parsed"), F.lit("malformed_json"))
         .when(F.col("tag").isNull(), F.lit("missing_table"))
         .when(~known, F.lit("unknown_table"))
-        .when(null_key.isNotNull(), F.lit("null_key"))
-        .when(bad_field.isNotNull(), F.lit("bad_value"))
-    )
-    field = F.when(F.col("_reason") == "null_key", null_key).when(
-        F.col("_reason") == "bad_value", bad_field
+        .when(F.col("_null_key").isNotNull(), F.lit("null_key"))
+        .when(F.col("_bad_field").isNotNull(), F.lit("bad_value"))
     )
     return (
-        parsed.withColumn("route", F.when(F.col("parsed") & known, F.col("tag")))
-        .withColumn("_reason", reason)
-        .withColumn("field", field)
-        .withColumnRenamed("_reason", "reason")
+        checked.withColumn("reason", reason)
+        .withColumn("field", F.coalesce("_null_key", "_bad_field"))
         .withColumn("status", F.coalesce(F.col("reason"), F.lit("accepted")))
+        .drop("_null_key", "_bad_field")
     )
 
 
@@ -132,13 +134,26 @@ def snapshot_order() -> Column:
 def accepted_changes(decoded: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     """Accepted deliveries of one tag as typed rows of its field list.
 
-    Keeps delivery metadata (``_ord``, operation, kafka_ts, ...) named in
-    ``extra`` beside the typed fields. Copies of one delivery are identical, so
-    callers that need one row per delivery deduplicate on DELIVERY_ID.
+    ``decoded`` is either classified (has ``status``) or only parsed; in the
+    latter case only this table's key and field checks are evaluated. The typed
+    projection is one SQL select list, and a field is bad when its raw text is
+    non-blank but its typed value is null, so each value is converted once.
+    Delivery metadata named in ``extra`` (operation, kafka_ts, ...) is kept
+    beside the typed fields, with ``_ord``. Copies of one delivery are
+    identical, so callers that need one row per delivery deduplicate on
+    DELIVERY_ID.
     """
-    accepted = decoded.where((F.col("route") == spec.tag) & (F.col("status") == "accepted"))
+    routed = decoded.where(F.col("parsed") & (F.col("tag") == F.lit(spec.tag)))
+    keep = [c for c in dict.fromkeys(["data", "change_sequence", *DELIVERY_ID, *extra]) if c not in spec.names]
+    status = ["status"] if "status" in decoded.columns else []
+    typed = routed.selectExpr(*typed_projection_sql(spec), *[f"`{c}`" for c in keep + status])
+    if status:
+        accepted = typed.where(F.col("status") == "accepted")
+    else:
+        null_key, bad_field = rejection_sql(spec)
+        accepted = typed.where(f"({null_key}) IS NULL AND ({bad_field}) IS NULL")
     accepted = with_change_order(accepted)
-    return accepted.select(*typed_image_columns(F.col("data"), spec), "_ord", *extra)
+    return accepted.select(*spec.names, "_ord", *extra)
 
 
 def bad_fields(decoded: DataFrame, specs: Mapping[str, TableSpec]) -> DataFrame:

@@ -64,6 +64,58 @@ def typed_image_columns(image: Column, spec: TableSpec) -> list[Column]:
     return [typed_value(image_field(image, n), k).alias(n) for n, k in spec.fields]
 
 
+def _sql_quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def typed_value_sql(raw: str, kind: str) -> str:
+    """SQL text of ``typed_value`` for a raw-text SQL expression ``raw``.
+
+    Used to build a table's whole typed projection as one ``selectExpr``, which
+    keeps plan construction cheap for wide tables.
+    """
+    if kind in TEXT_KINDS:
+        return raw
+    if kind == "D":
+        conv = f"try_to_date({raw}, 'yyyy-MM-dd')"
+        pattern = _DATE_RE
+    elif kind in DECIMAL_KINDS:
+        conv = f"try_cast({raw} AS {KIND_TYPES[kind].simpleString()})"
+        pattern = _DECIMAL_RE
+    elif kind == "I":
+        conv = f"try_cast({raw} AS INT)"
+        pattern = _INT_RE
+    elif kind == "X":
+        conv = f"try_cast({raw} AS TIMESTAMP_NTZ)"
+        pattern = _TS_RE
+    else:
+        raise ValueError(kind)
+    return f"CASE WHEN trim({raw}) <> '' AND {raw} RLIKE {_sql_quote(pattern)} THEN {conv} END"
+
+
+def typed_projection_sql(spec: TableSpec, image: str = "data") -> list[str]:
+    """SQL select items typing every configured field of ``image`` (a map column)."""
+    return [f"{typed_value_sql(f'{image}[{_sql_quote(n)}]', k)} AS `{n}`" for n, k in spec.fields]
+
+
+def rejection_sql(spec: TableSpec, image: str = "data") -> tuple[str, str]:
+    """SQL for (first null key field, first bad field) of a typed projection.
+
+    Must be evaluated over the output of ``typed_projection_sql`` with the raw
+    image still present: a typed field is bad when its raw text is non-blank but
+    the typed value is null.
+    """
+    null_key = "coalesce(" + ", ".join(
+        f"CASE WHEN {image}[{_sql_quote(k)}] IS NULL THEN {_sql_quote(k)} END" for k in spec.key
+    ) + ")"
+    bad = [
+        f"CASE WHEN `{n}` IS NULL AND trim({image}[{_sql_quote(n)}]) <> '' THEN {_sql_quote(n)} END"
+        for n, _ in spec.typed_fields
+    ]
+    bad_field = "coalesce(" + ", ".join(bad) + ")" if bad else "CAST(NULL AS STRING)"
+    return null_key, bad_field
+
+
 def first_null_key(image: Column, spec: TableSpec) -> Column:
     """Name of the first key field that is absent or null, in key order."""
     return F.coalesce(*[F.when(image_field(image, k).isNull(), F.lit(k)) for k in spec.key])

@@ -118,7 +118,18 @@ def golden_rows(
         .join(confirm, "BSTAE", "left")
         .join(ship, "EVERS", "left")
     )
-    out = joined.select(
+    out = golden_projection(joined, carry)
+    # Rows are distinct unless two mirror rows of one order differ only in MANDT.
+    return out.distinct()
+
+
+def golden_projection(joined: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The 37 golden columns, in order, from a joined row of item, schedule line,
+    delivery, header, shipping and lookup columns (schedule quantity as S_MENGE,
+    header deletion flag and date as H_LOEKZ and H_AEDAT).
+    """
+    carry = list(carry or [])
+    return joined.select(
         *carry,
         F.col("EBELN").alias("PO_DOC"),
         F.col("EBELP").alias("PO_DOC_ITEM_NUM"),
@@ -158,5 +169,3 @@ def golden_rows(
         unit_price(F.col("MENGE"), F.col("NETPR")).alias("NET_PRICE_UNIT_AMT"),
         rounded_line_amount(F.col("MENGE"), F.col("NETPR")).alias("STO_LINE_SCHED_LINE_NET_PRICE_AMT"),
     )
-    # Rows are distinct unless two mirror rows of one order differ only in MANDT.
-    return out.distinct()

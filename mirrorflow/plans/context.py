@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorflow.functions.decode import DELIVERY_ID, decode
+from mirrorflow.functions.decode import DELIVERY_ID, decode, parse_envelope
 from mirrorflow.operators.golden import golden_rows
 from mirrorflow.operators.mirror import current_mirror
 from mirrorflow.sources.tables import (
@@ -21,6 +21,7 @@ from mirrorflow.sources.tables import (
     read_ship_texts,
     read_snapshot,
 )
+from mirrorflow.session import new_work_dir
 from mirrorflow.specs import PURCHASING, TableSpec
 
 
@@ -37,11 +38,14 @@ class FeedContext:
         data_dir: str,
         specs: dict[str, TableSpec] | None = None,
         before: str | None = None,
+        materialize: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.specs = specs or PURCHASING
         self.before = before
+        self.materialize = materialize
+        self._decoded: DataFrame | None = None
 
     @property
     def raw(self) -> DataFrame:
@@ -53,8 +57,29 @@ class FeedContext:
 
     @property
     def decoded(self) -> DataFrame:
-        """Every landed record, parsed and classified (copies included)."""
-        return decode(self.raw, self.specs)
+        """Every landed record, parsed and classified (copies included).
+
+        With ``materialize``, the feed is decoded once and written under the
+        shared work folder; every later use reads that table, so jobs that use the
+        decoded feed in many branches parse each message once and carry a short
+        lineage.
+        """
+        if not self.materialize:
+            return decode(self.raw, self.specs)
+        if self._decoded is None:
+            path = new_work_dir(self.spark, "decoded_feed")
+            decode(self.raw, self.specs).write.mode("overwrite").parquet(path)
+            self._decoded = self.spark.read.parquet(path)
+        return self._decoded
+
+    @property
+    def parsed(self) -> DataFrame:
+        """Landed records with the envelope parsed but not classified.
+
+        Mirrors read this, each checking only its own table's fields; with
+        ``materialize`` it is the decoded table.
+        """
+        return self.decoded if self.materialize else parse_envelope(self.raw)
 
     def accepted(self) -> DataFrame:
         """Accepted landed records (copies included)."""
@@ -70,7 +95,7 @@ class FeedContext:
 
     def mirror_with_meta(self, tag: str, *extra: str) -> DataFrame:
         """Current mirror of one table with ``_ord`` and the winner's ``extra`` columns."""
-        return current_mirror(self.snapshot(tag), self.decoded, self.specs[tag], *extra)
+        return current_mirror(self.snapshot(tag), self.parsed, self.specs[tag], *extra)
 
     def mirror(self, tag: str) -> DataFrame:
         """Current mirror of one table: typed fields in list order."""

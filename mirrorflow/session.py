@@ -20,12 +20,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName("mirrorflow")
+    builder = SparkSession.builder.master(master).appName("mirrorflow").config("spark.driver.memory", "16g")
     for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -35,8 +35,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The stored mirror of one table as it stood when the feed began."""
-    df = read_table(spark, data_dir, SNAPSHOT_TABLES[spec.tag])
-    return df.select(*[df[n].cast(t.dataType).alias(n) for n, t in zip(spec.names, spec.schema.fields)])
+    return spark.read.schema(spec.schema).parquet(table_path(data_dir, SNAPSHOT_TABLES[spec.tag]))
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -45,9 +44,11 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def read_confirm_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmation-key texts: MANDT, SPRAS, BSTAE, BSBEZ."""
-    return read_table(spark, data_dir, CONFIRM_TEXTS).select("MANDT", "SPRAS", "BSTAE", "BSBEZ")
+    schema = "MANDT STRING, SPRAS STRING, BSTAE STRING, BSBEZ STRING"
+    return spark.read.schema(schema).parquet(table_path(data_dir, CONFIRM_TEXTS))
 
 
 def read_ship_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping-instruction texts: MANDT, SPRAS, EVERS, EVTXT."""
-    return read_table(spark, data_dir, SHIP_TEXTS).select("MANDT", "SPRAS", "EVERS", "EVTXT")
+    schema = "MANDT STRING, SPRAS STRING, EVERS STRING, EVTXT STRING"
+    return spark.read.schema(schema).parquet(table_path(data_dir, SHIP_TEXTS))
