@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorflow.functions.decode import DELIVERY_ID, decode, parse_envelope
+from mirrorflow.functions.decode import DELIVERY_ID, classify, decode, parse_envelope
 from mirrorflow.operators.golden import golden_rows
 from mirrorflow.operators.mirror import current_mirror
 from mirrorflow.sources.tables import (
@@ -21,7 +21,7 @@ from mirrorflow.sources.tables import (
     read_ship_texts,
     read_snapshot,
 )
-from mirrorflow.session import new_work_dir
+from mirrorflow.session import write_and_read
 from mirrorflow.specs import PURCHASING, TableSpec
 
 
@@ -45,7 +45,7 @@ class FeedContext:
         self.specs = specs or PURCHASING
         self.before = before
         self.materialize = materialize
-        self._decoded: DataFrame | None = None
+        self._parsed: DataFrame | None = None
 
     @property
     def raw(self) -> DataFrame:
@@ -56,30 +56,28 @@ class FeedContext:
         return feed
 
     @property
-    def decoded(self) -> DataFrame:
-        """Every landed record, parsed and classified (copies included).
+    def parsed(self) -> DataFrame:
+        """Landed records with the envelope parsed.
 
-        With ``materialize``, the feed is decoded once and written under the
-        shared work folder; every later use reads that table, so jobs that use the
-        decoded feed in many branches parse each message once and carry a short
-        lineage.
+        Mirrors read this, each checking only its own table's fields. With
+        ``materialize`` the records are parsed and classified once, written
+        without the raw payload under the shared work folder, and every later
+        use reads that table, so jobs that use the feed in many branches parse
+        each message once and carry a short lineage.
         """
         if not self.materialize:
-            return decode(self.raw, self.specs)
-        if self._decoded is None:
-            path = new_work_dir(self.spark, "decoded_feed")
-            decode(self.raw, self.specs).write.mode("overwrite").parquet(path)
-            self._decoded = self.spark.read.parquet(path)
-        return self._decoded
+            return parse_envelope(self.raw)
+        if self._parsed is None:
+            narrow = parse_envelope(self.raw).drop("value", "topic", "msg_key")
+            self._parsed = write_and_read(classify(narrow, self.specs), "decoded_feed")
+        return self._parsed
 
     @property
-    def parsed(self) -> DataFrame:
-        """Landed records with the envelope parsed but not classified.
-
-        Mirrors read this, each checking only its own table's fields; with
-        ``materialize`` it is the decoded table.
-        """
-        return self.decoded if self.materialize else parse_envelope(self.raw)
+    def decoded(self) -> DataFrame:
+        """Every landed record, parsed and classified (copies included)."""
+        if not self.materialize:
+            return decode(self.raw, self.specs)
+        return self.parsed
 
     def accepted(self) -> DataFrame:
         """Accepted landed records (copies included)."""

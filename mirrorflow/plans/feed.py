@@ -269,3 +269,27 @@ def transaction_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("kafka_ts").alias("first_ts"),
         F.max("kafka_ts").alias("last_ts"),
     )
+
+
+# Reference SQL (DuckDB, over the tables as views named like the files) for
+# queries whose result plain SQL states exactly; tests compare them.
+PARSED_FEED_SQL = """
+    SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value,
+           json_extract_string(v, '$.message.data.Table') AS tag
+    FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS v FROM po_change_feed)
+    WHERE json_type(v, '$.message.data') = 'OBJECT'
+"""
+
+ROUTED_DELIVERIES_SQL = f"""
+    SELECT kafka_partition, kafka_offset, tag AS route
+    FROM ({PARSED_FEED_SQL})
+    WHERE tag IN ('EKKO', 'EKPO', 'EKET', 'EKPV', 'EKBE')
+"""
+
+UNKNOWN_TAG_REJECTS_SQL = f"""
+    SELECT kafka_partition, kafka_offset,
+           CASE WHEN tag IS NULL THEN 'missing_table' ELSE 'unknown_table' END AS reason,
+           tag, value AS payload
+    FROM ({PARSED_FEED_SQL})
+    WHERE tag IS NULL OR tag NOT IN ('EKKO', 'EKPO', 'EKET', 'EKPV', 'EKBE')
+"""

@@ -379,3 +379,36 @@ def late_header_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     gap = F.expr("timestampdiff(MICROSECOND, first_child_ts, header_ts)") / F.lit(1_000_000.0)
     return late.select("EBELN", "first_child_ts", "header_ts", gap.cast("double").alias("gap_seconds"))
 
+
+
+# Reference SQL (DuckDB) for the English lookup rows; tests compare it.
+ENGLISH_LOOKUP_ROWS_SQL = """
+    SELECT 'confirm_key_texts' AS lookup, MANDT, BSTAE AS code, BSBEZ AS text
+    FROM confirm_key_texts WHERE SPRAS = 'E'
+    UNION ALL
+    SELECT 'ship_instr_texts', MANDT, EVERS, EVTXT FROM ship_instr_texts WHERE SPRAS = 'E'
+"""
+
+# Reference SQL (DuckDB) for the shipping mirror: text fields only, plus the
+# commit timestamp, so validation is the key check and one timestamp check.
+_SHIP_FIELDS = ["MANDT", "EBELN", "EBELP", "VSBED", "LADGR", "TRAGR", "VSTEL", "ROUTE", "LPRIO", "KUNNR",
+                "VKORG", "VTWEG", "SPART", "SPRAS", "PLIFZ", "LEDAT"]
+CURRENT_SHIPPING_MIRROR_SQL = (
+    "WITH valid AS (SELECT DISTINCT kafka_partition, kafka_offset, CASE WHEN json_valid(value) THEN value END "
+    "AS value FROM po_change_feed), parsed AS (SELECT * FROM valid WHERE json_type(value, '$.message.data') = "
+    "'OBJECT' AND json_extract_string(value, '$.message.data.Table') = 'EKPV'), "
+    "img AS (SELECT kafka_partition, kafka_offset, "
+    + ", ".join(f"json_extract_string(value, '$.message.data.{f}') AS {f}" for f in _SHIP_FIELDS)
+    + ", json_extract_string(value, '$.message.data.ATT_Rep_Time') AS rep, "
+    "json_extract_string(value, '$.message.headers.changeSequence') AS cs FROM parsed), "
+    "acc AS (SELECT *, CASE WHEN trim(rep) = '' THEN NULL ELSE TRY_CAST(rep AS TIMESTAMP) END AS ts FROM img "
+    "WHERE MANDT IS NOT NULL AND EBELN IS NOT NULL AND EBELP IS NOT NULL AND (rep IS NULL OR trim(rep) = '' OR "
+    "(regexp_full_match(rep, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?') "
+    "AND TRY_CAST(rep AS TIMESTAMP) IS NOT NULL))), "
+    "versions AS (SELECT " + ", ".join(_SHIP_FIELDS) + ", ts AS ATT_Rep_Time, 1 AS src, "
+    "COALESCE(CASE WHEN regexp_full_match(cs, '[0-9]{1,38}') THEN CAST(cs AS DECIMAL(38,0)) END, -1) AS csn, "
+    "kafka_partition AS p, kafka_offset AS o FROM acc "
+    "UNION ALL SELECT " + ", ".join(_SHIP_FIELDS) + ", ATT_Rep_Time, 0, -1, -1, -1 FROM po_shipping_base) "
+    "SELECT " + ", ".join(_SHIP_FIELDS) + ", ATT_Rep_Time FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY MANDT, EBELN, EBELP ORDER BY src DESC, csn DESC, p DESC, o DESC) AS rn FROM versions) WHERE rn = 1"
+)

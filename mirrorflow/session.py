@@ -58,3 +58,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run."""
     return f"{checkpoint_dir(spark)}/mirrorflow/{name}/{uuid.uuid4().hex}"
+
+
+def write_and_read(df, name: str):
+    """Write a DataFrame under the shared work folder and return it read back.
+
+    Used where one intermediate result feeds several branches of a plan: it is
+    computed once, later stages read Parquet with real size statistics, and the
+    lineage is cut (a lost executor re-reads the files instead of recomputing).
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -28,9 +28,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A topic landed as a few large files with one row group each scans in a few
+    tasks, and JSON parsing then runs on a few cores. Only then is the scan
+    redistributed round-robin; a scan of many files is left as it is.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic with its declared columns, copies included."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, FEED_TABLE))
+    return spread_scan(spark, spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, FEED_TABLE)))
 
 
 def read_snapshot(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
