@@ -143,7 +143,10 @@ def accepted_changes(decoded: DataFrame, spec: TableSpec, *extra: str) -> DataFr
     identical, so callers that need one row per delivery deduplicate on
     DELIVERY_ID.
     """
-    routed = decoded.where(F.col("parsed") & (F.col("tag") == F.lit(spec.tag)))
+    if "route" in decoded.columns:
+        routed = decoded.where(F.col("route") == F.lit(spec.tag))
+    else:
+        routed = decoded.where(F.col("parsed") & (F.col("tag") == F.lit(spec.tag)))
     keep = [c for c in dict.fromkeys(["data", "change_sequence", *DELIVERY_ID, *extra]) if c not in spec.names]
     status = ["status"] if "status" in decoded.columns else []
     typed = routed.selectExpr(*typed_projection_sql(spec), *[f"`{c}`" for c in keep + status])

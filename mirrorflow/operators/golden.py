@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 
 from mirrorflow.functions.values import rounded_line_amount, unit_price
 
+# Mirror fields the golden record reads, per table.
+GOLDEN_INPUTS = {
+    "EKKO": ["EBELN", "BSART", "LOEKZ", "AEDAT", "ERNAM", "LIFNR", "WAERS", "BEDAT", "RESWK"],
+    "EKPO": ["EBELN", "EBELP", "LOEKZ", "AEDAT", "MATNR", "WERKS", "LGORT", "MENGE", "MEINS", "BPRME",
+             "NETPR", "ELIKZ", "PSTYP", "EVERS", "BSTAE", "EGLKZ", "KZTLF"],
+    "EKET": ["EBELN", "EBELP", "ETENR", "EINDT", "MENGE", "WEMNG", "UZEIT"],
+    "EKPV": ["EBELN", "EBELP", "LPRIO", "VSBED"],
+    "EKBE": ["EBELN", "EBELP", "BELNR", "BEWTP", "VGABE", "MENGE"],
+}
+
 TRANSFER_ORDER_TYPES = ("UB", "STO")  # order types that mark a stock transfer
 LOOKUP_LANGUAGE = "E"  # language of the texts the golden record carries
 DELIVERY_BEWTP = "L"  # history category: delivery

@@ -27,28 +27,48 @@ def latest_per_key(versions: DataFrame, key: list[str], order_col: str = "_ord")
 
 
 def mirror_versions(
-    snapshot: DataFrame | None, decoded: DataFrame, spec: TableSpec, *extra: str
+    snapshot: DataFrame | None,
+    decoded: DataFrame,
+    spec: TableSpec,
+    *extra: str,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Snapshot rows and accepted typed changes of one table, each with ``_ord``.
 
     ``extra`` names delivery columns to carry (null on snapshot rows).
+    ``columns`` limits the table's fields to those a consumer reads (key fields
+    are always kept), so scans and shuffles carry only those.
     """
-    changes = accepted_changes(decoded, spec, *extra)
+    names = _fields(spec, columns)
+    changes = accepted_changes(decoded, spec, *extra).select(*names, "_ord", *extra)
     if snapshot is None:
         return changes
     snap_extra = [F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in extra]
-    snap = snapshot.select(*spec.names, snapshot_order().alias("_ord"), *snap_extra)
+    snap = snapshot.select(*names, snapshot_order().alias("_ord"), *snap_extra)
     return snap.unionByName(changes)
 
 
+def _fields(spec: TableSpec, columns: list[str] | None) -> list[str]:
+    if columns is None:
+        return spec.names
+    wanted = set(columns) | set(spec.key)
+    return [n for n in spec.names if n in wanted]
+
+
 def current_mirror(
-    snapshot: DataFrame | None, decoded: DataFrame, spec: TableSpec, *extra: str
+    snapshot: DataFrame | None,
+    decoded: DataFrame,
+    spec: TableSpec,
+    *extra: str,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """The current mirror of one table: one typed row per key, fields in list order.
 
     Extra delivery columns named in ``extra`` (and ``_ord``) describe the winning
-    version; callers drop them for the plain mirror.
+    version; callers drop them for the plain mirror. With ``columns`` only those
+    fields (and the key) are kept: the winner of a key depends on change order
+    alone, so projecting before picking it gives the same rows, narrower.
     """
-    versions = mirror_versions(snapshot, decoded, spec, *extra)
+    versions = mirror_versions(snapshot, decoded, spec, *extra, columns=columns)
     latest = latest_per_key(versions, list(spec.key))
-    return latest.select(*spec.names, "_ord", *extra)
+    return latest.select(*_fields(spec, columns), "_ord", *extra)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorflow.functions.decode import DELIVERY_ID, classify, decode, parse_envelope
-from mirrorflow.operators.golden import golden_rows
+from mirrorflow.operators.golden import GOLDEN_INPUTS, golden_rows
 from mirrorflow.operators.mirror import current_mirror
 from mirrorflow.sources.tables import (
     read_confirm_texts,
@@ -69,7 +69,7 @@ class FeedContext:
             return parse_envelope(self.raw)
         if self._parsed is None:
             narrow = parse_envelope(self.raw).drop("value", "topic", "msg_key")
-            self._parsed = write_and_read(classify(narrow, self.specs), "decoded_feed")
+            self._parsed = write_and_read(classify(narrow, self.specs), "decoded_feed", "route")
         return self._parsed
 
     @property
@@ -91,13 +91,13 @@ class FeedContext:
     def snapshot(self, tag: str) -> DataFrame:
         return read_snapshot(self.spark, self.data_dir, self.specs[tag])
 
-    def mirror_with_meta(self, tag: str, *extra: str) -> DataFrame:
+    def mirror_with_meta(self, tag: str, *extra: str, columns: list[str] | None = None) -> DataFrame:
         """Current mirror of one table with ``_ord`` and the winner's ``extra`` columns."""
-        return current_mirror(self.snapshot(tag), self.parsed, self.specs[tag], *extra)
+        return current_mirror(self.snapshot(tag), self.parsed, self.specs[tag], *extra, columns=columns)
 
-    def mirror(self, tag: str) -> DataFrame:
-        """Current mirror of one table: typed fields in list order."""
-        return self.mirror_with_meta(tag).select(*self.specs[tag].names)
+    def mirror(self, tag: str, columns: list[str] | None = None) -> DataFrame:
+        """Current mirror of one table: typed fields in list order (or only ``columns`` and the key)."""
+        return self.mirror_with_meta(tag, columns=columns).drop("_ord")
 
     @cached_property
     def confirm_texts(self) -> DataFrame:
@@ -109,15 +109,9 @@ class FeedContext:
 
     def golden(self, orders: DataFrame | None = None) -> DataFrame:
         """Golden rows over the current mirrors, optionally for some orders only."""
+        m = {tag: self.mirror(tag, GOLDEN_INPUTS[tag]) for tag in ("EKKO", "EKPO", "EKET", "EKPV", "EKBE")}
         return golden_rows(
-            self.mirror("EKKO"),
-            self.mirror("EKPO"),
-            self.mirror("EKET"),
-            self.mirror("EKPV"),
-            self.mirror("EKBE"),
-            self.confirm_texts,
-            self.ship_texts,
-            orders=orders,
+            m["EKKO"], m["EKPO"], m["EKET"], m["EKPV"], m["EKBE"], self.confirm_texts, self.ship_texts, orders=orders
         )
 
     def snapshot_golden(self) -> DataFrame:

@@ -34,7 +34,7 @@ REFRESH_INTERVAL = ("2026-03-02 00:00:00", "2026-03-02 06:00:00")  # refresh_cha
 
 def golden_record_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden record over the current mirrors and the two text lookups."""
-    return FeedContext(spark, data_dir).golden()
+    return FeedContext(spark, data_dir, materialize=True).golden()
 
 
 def golden_for_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,14 @@ def golden_for_order(spark: SparkSession, data_dir: str) -> DataFrame:
     The order filter is applied to every mirror before the join, so it reaches
     the snapshot scans and the decoded feed.
     """
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     orders = spark.range(1).select(F.lit(LONG_RUNNING_ORDER).alias("EBELN"))
     return ctx.golden(orders=orders).where(F.col("PO_DOC") == LONG_RUNNING_ORDER)
 
 
 def golden_by_ship_plant_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden rows, orders, scheduled quantity and amount per supplying plant and day."""
-    g = FeedContext(spark, data_dir).golden()
+    g = FeedContext(spark, data_dir, materialize=True).golden()
     return g.groupBy("SHIP_PLANT", "PO_LINE_SCHED_DELV_DATE").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("PO_DOC").alias("orders"),
@@ -61,7 +61,7 @@ def golden_by_ship_plant_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries_per_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and schedule lines behind each golden order item (its row fan-out)."""
-    g = FeedContext(spark, data_dir).golden()
+    g = FeedContext(spark, data_dir, materialize=True).golden()
     return g.groupBy("PO_DOC", "PO_DOC_ITEM_NUM").agg(
         F.count_distinct("DELV_DOC").alias("deliveries"),
         F.count_distinct("PO_LINE_SCHED_LINE_ITEM").alias("schedule_lines"),
@@ -71,7 +71,7 @@ def deliveries_per_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose golden rows carry a zero item quantity (no line amount)."""
-    g = FeedContext(spark, data_dir).golden()
+    g = FeedContext(spark, data_dir, materialize=True).golden()
     return (
         g.where(F.col("PO_LINE_QTY") == 0)
         .groupBy("PO_DOC")
@@ -82,7 +82,7 @@ def refresh_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot-only golden table with the whole feed's golden rows merged over it."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     merged = merge_by_key(ctx.snapshot_golden(), ctx.golden())
     path = new_work_dir(spark, "golden_upsert_merge")
     merged.write.mode("overwrite").parquet(path)
@@ -92,7 +92,7 @@ def golden_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden rows of the orders changed in one arrival interval, as of its end."""
     start, end = REFRESH_INTERVAL
-    ctx = FeedContext(spark, data_dir, before=end)
+    ctx = FeedContext(spark, data_dir, before=end, materialize=True)
     acc = accepted_deliveries(ctx).where(F.col("kafka_ts") >= F.lit(start).cast("timestamp_ntz"))
     return ctx.golden(orders=acc.select("EBELN").distinct())
 
@@ -121,7 +121,7 @@ def golden_refresh_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     window's end, so only each order's last refresh matters; one refresh of all
     changed orders against the final mirrors leaves the same table.
     """
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     changed = accepted_deliveries(ctx).select("EBELN").distinct()
     return replace_orders(ctx.snapshot_golden(), ctx.golden(orders=changed), changed).select(*GOLDEN_COLUMNS)
 

@@ -60,7 +60,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/mirrorflow/{name}/{uuid.uuid4().hex}"
 
 
-def write_and_read(df, name: str):
+def write_and_read(df, name: str, *partition_by: str):
     """Write a DataFrame under the shared work folder and return it read back.
 
     Used where one intermediate result feeds several branches of a plan: it is
@@ -69,5 +69,5 @@ def write_and_read(df, name: str):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
