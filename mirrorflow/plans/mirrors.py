@@ -355,12 +355,21 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(DELIVERY_ID)
     cs = F.coalesce(change_sequence_number(F.col("change_sequence")), F.lit(-1).cast("decimal(38,0)"))
     rows = rows.withColumn("_cs", F.struct(cs.alias("n"), F.col("change_sequence").alias("t")))
-    w = (
-        Window.partitionBy("tag", "row_key")
+    rows = rows.withColumn("_hour", F.date_trunc("hour", "kafka_ts"))
+    row = ["tag", "row_key"]
+    # Greatest change of each row per arrival hour (map-side combined), then the
+    # greatest over all earlier hours; only one hour of one row is ever ordered
+    # in a single task, however many changes the row has overall.
+    per_hour = rows.groupBy(*row, "_hour").agg(F.max("_cs").alias("_hmax"))
+    earlier_hours = Window.partitionBy(*row).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_hour.withColumn("_prior", F.max("_hmax").over(earlier_hours)).drop("_hmax")
+    earlier_in_hour = (
+        Window.partitionBy(*row, "_hour")
         .orderBy("kafka_ts", *DELIVERY_ID)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    seen = rows.withColumn("_max", F.max("_cs").over(w))
+    seen = rows.withColumn("_within", F.max("_cs").over(earlier_in_hour)).join(prior, [*row, "_hour"])
+    seen = seen.withColumn("_max", F.greatest("_prior", "_within"))
     return seen.where(F.col("_max.n") > F.col("_cs.n")).select(
         *DELIVERY_ID, "tag", "row_key", "change_sequence", F.col("_max.t").alias("overtaken_by")
     )
