@@ -27,7 +27,6 @@ from mirrorflow.functions.values import (
     image_field,
     is_bad_value,
     row_key,
-    typed_image_columns,
 )
 from mirrorflow.specs import ENVELOPE_SCHEMA, TableSpec
 

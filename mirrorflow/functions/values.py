@@ -59,11 +59,6 @@ def image_field(image: Column, name: str) -> Column:
     return image.getItem(name)
 
 
-def typed_image_columns(image: Column, spec: TableSpec) -> list[Column]:
-    """The configured fields of a table, in order, typed as listed."""
-    return [typed_value(image_field(image, n), k).alias(n) for n, k in spec.fields]
-
-
 def _sql_quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

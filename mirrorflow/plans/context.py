@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorflow.functions.decode import DELIVERY_ID, classify, decode, parse_envelope
+from mirrorflow.functions.decode import classify, decode, parse_envelope
 from mirrorflow.operators.golden import GOLDEN_INPUTS, golden_rows
 from mirrorflow.operators.mirror import current_mirror
 from mirrorflow.sources.tables import (
@@ -83,11 +83,6 @@ class FeedContext:
         """Accepted landed records (copies included)."""
         return self.decoded.where(F.col("status") == "accepted")
 
-    @staticmethod
-    def one_per_delivery(df: DataFrame) -> DataFrame:
-        """One row per (kafka_partition, kafka_offset); copies are identical."""
-        return df.dropDuplicates(DELIVERY_ID)
-
     def snapshot(self, tag: str) -> DataFrame:
         return read_snapshot(self.spark, self.data_dir, self.specs[tag])
 

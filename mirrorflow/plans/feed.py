@@ -15,9 +15,6 @@ from mirrorflow.functions.values import image_field, row_key, typed_value
 from mirrorflow.plans.context import FeedContext
 from mirrorflow.specs import EKPV, PURCHASING, TableSpec
 
-TS_NTZ = "timestamp_ntz"
-
-
 def _tag_case(specs: dict[str, TableSpec], build) -> Column:
     expr = None
     for tag, spec in specs.items():

@@ -398,26 +398,56 @@ ENGLISH_LOOKUP_ROWS_SQL = """
     SELECT 'ship_instr_texts', MANDT, EVERS, EVTXT FROM ship_instr_texts WHERE SPRAS = 'E'
 """
 
-# Reference SQL (DuckDB) for the shipping mirror: text fields only, plus the
-# commit timestamp, so validation is the key check and one timestamp check.
-_SHIP_FIELDS = ["MANDT", "EBELN", "EBELP", "VSBED", "LADGR", "TRAGR", "VSTEL", "ROUTE", "LPRIO", "KUNNR",
-                "VKORG", "VTWEG", "SPART", "SPRAS", "PLIFZ", "LEDAT"]
-CURRENT_SHIPPING_MIRROR_SQL = (
-    "WITH valid AS (SELECT DISTINCT kafka_partition, kafka_offset, CASE WHEN json_valid(value) THEN value END "
-    "AS value FROM po_change_feed), parsed AS (SELECT * FROM valid WHERE json_type(value, '$.message.data') = "
-    "'OBJECT' AND json_extract_string(value, '$.message.data.Table') = 'EKPV'), "
-    "img AS (SELECT kafka_partition, kafka_offset, "
-    + ", ".join(f"json_extract_string(value, '$.message.data.{f}') AS {f}" for f in _SHIP_FIELDS)
-    + ", json_extract_string(value, '$.message.data.ATT_Rep_Time') AS rep, "
-    "json_extract_string(value, '$.message.headers.changeSequence') AS cs FROM parsed), "
-    "acc AS (SELECT *, CASE WHEN trim(rep) = '' THEN NULL ELSE TRY_CAST(rep AS TIMESTAMP) END AS ts FROM img "
-    "WHERE MANDT IS NOT NULL AND EBELN IS NOT NULL AND EBELP IS NOT NULL AND (rep IS NULL OR trim(rep) = '' OR "
-    "(regexp_full_match(rep, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?') "
-    "AND TRY_CAST(rep AS TIMESTAMP) IS NOT NULL))), "
-    "versions AS (SELECT " + ", ".join(_SHIP_FIELDS) + ", ts AS ATT_Rep_Time, 1 AS src, "
-    "COALESCE(CASE WHEN regexp_full_match(cs, '[0-9]{1,38}') THEN CAST(cs AS DECIMAL(38,0)) END, -1) AS csn, "
-    "kafka_partition AS p, kafka_offset AS o FROM acc "
-    "UNION ALL SELECT " + ", ".join(_SHIP_FIELDS) + ", ATT_Rep_Time, 0, -1, -1, -1 FROM po_shipping_base) "
-    "SELECT " + ", ".join(_SHIP_FIELDS) + ", ATT_Rep_Time FROM (SELECT *, row_number() OVER "
-    "(PARTITION BY MANDT, EBELN, EBELP ORDER BY src DESC, csn DESC, p DESC, o DESC) AS rn FROM versions) WHERE rn = 1"
-)
+def _duck_typed(raw: str, kind: str) -> str:
+    """DuckDB text of a field's typed value (null when blank or not convertible)."""
+    checks = {
+        "D": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE"),
+        "Q": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(13,3)"),
+        "A": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(13,2)"),
+        "P": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(11,2)"),
+        "R": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(9,5)"),
+        "T": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(3,1)"),
+        "I": ("[+-]?[0-9]+", "INTEGER"),
+        "X": ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?", "TIMESTAMP"),
+    }
+    if kind in ("S", "H"):
+        return raw
+    pattern, target = checks[kind]
+    return f"CASE WHEN trim({raw}) <> '' AND regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {target}) END"
+
+
+def current_mirror_sql(spec, snapshot_table: str) -> str:
+    """DuckDB SQL of a current mirror: snapshot plus accepted changes, last in change order."""
+    names = spec.names
+    raw = {n: f"json_extract_string(value, '$.message.data.{n}')" for n in names}
+    image = ", ".join(f"{raw[n]} AS r_{n}" for n in names)
+    typed = ", ".join(f'{_duck_typed(f"r_{n}", k)} AS "{n}"' for n, k in spec.fields)
+    keys_ok = " AND ".join(f"r_{k} IS NOT NULL" for k in spec.key)
+    no_bad = " AND ".join(
+        [f"NOT (\"{n}\" IS NULL AND trim(r_{n}) <> '')" for n, k in spec.fields if k not in ("S", "H")] or ["true"]
+    )
+    cols = ", ".join(f'"{n}"' for n in names)
+    key = ", ".join(f'"{k}"' for k in spec.key)
+    return (
+        "WITH valid AS (SELECT DISTINCT kafka_partition, kafka_offset, CASE WHEN json_valid(value) THEN value END "
+        "AS value FROM po_change_feed), "
+        f"img AS (SELECT kafka_partition, kafka_offset, {image}, "
+        "json_extract_string(value, '$.message.headers.changeSequence') AS cs FROM valid "
+        f"WHERE json_type(value, '$.message.data') = 'OBJECT' "
+        f"AND json_extract_string(value, '$.message.data.Table') = '{spec.tag}'), "
+        f"typed AS (SELECT *, {typed} FROM img), "
+        f"versions AS (SELECT {cols}, 1 AS src, COALESCE(CASE WHEN regexp_full_match(cs, '[0-9]{{1,38}}') "
+        f"THEN CAST(cs AS DECIMAL(38,0)) END, -1) AS csn, kafka_partition AS p, kafka_offset AS o FROM typed "
+        f"WHERE {keys_ok} AND {no_bad} "
+        f"UNION ALL SELECT {cols}, 0, -1, -1, -1 FROM {snapshot_table}) "
+        f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+        "ORDER BY src DESC, csn DESC, p DESC, o DESC) AS rn FROM versions) WHERE rn = 1"
+    )
+
+
+# Reference SQL (DuckDB) of the five current mirrors; tests compare them.
+CURRENT_HEADER_MIRROR_SQL = current_mirror_sql(PURCHASING["EKKO"], "po_header_base")
+CURRENT_ITEM_MIRROR_SQL = current_mirror_sql(PURCHASING["EKPO"], "po_item_base")
+CURRENT_SCHEDULE_MIRROR_SQL = current_mirror_sql(PURCHASING["EKET"], "po_schedule_base")
+CURRENT_SHIPPING_MIRROR_SQL = current_mirror_sql(PURCHASING["EKPV"], "po_shipping_base")
+CURRENT_HISTORY_MIRROR_SQL = current_mirror_sql(PURCHASING["EKBE"], "po_history_base")
