@@ -151,3 +151,21 @@ def rounded_line_amount(qty: Column, price: Column) -> Column:
     return F.when(qty.isNotNull() & (qty != 0), F.round(price, 0).cast("decimal(10,0)")).cast(
         "decimal(10,0)"
     )
+
+
+def duckdb_typed_value_sql(raw: str, kind: str) -> str:
+    """DuckDB SQL of ``typed_value`` (null when blank or not convertible), for reference queries."""
+    checks = {
+        "D": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE"),
+        "Q": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(13,3)"),
+        "A": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(13,2)"),
+        "P": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(11,2)"),
+        "R": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(9,5)"),
+        "T": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(3,1)"),
+        "I": ("[+-]?[0-9]+", "INTEGER"),
+        "X": ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?", "TIMESTAMP"),
+    }
+    if kind in ("S", "H"):
+        return raw
+    pattern, target = checks[kind]
+    return f"CASE WHEN trim({raw}) <> '' AND regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {target}) END"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorflow.functions.decode import DELIVERY_ID, bad_fields
-from mirrorflow.functions.values import image_field, row_key, typed_value
+from mirrorflow.functions.values import duckdb_typed_value_sql, image_field, row_key, typed_value
 from mirrorflow.plans.context import FeedContext
 from mirrorflow.specs import EKPV, PURCHASING, TableSpec
 
@@ -290,3 +290,50 @@ UNKNOWN_TAG_REJECTS_SQL = f"""
     FROM ({PARSED_FEED_SQL})
     WHERE tag IS NULL OR tag NOT IN ('EKKO', 'EKPO', 'EKET', 'EKPV', 'EKBE')
 """
+
+
+def _duck_outcome_sql() -> str:
+    """DuckDB SQL: every landed row with tag, route, reason and first offending field."""
+    def raw(n: str) -> str:
+        return f"json_extract_string(v, '$.message.data.{n}')"
+
+    null_key, bad = [], []
+    for tag, spec in PURCHASING.items():
+        nk = ", ".join(f"CASE WHEN {raw(k)} IS NULL THEN '{k}' END" for k in spec.key)
+        null_key.append(f"WHEN '{tag}' THEN coalesce({nk})")
+        checks = [
+            f"CASE WHEN trim({raw(n)}) <> '' AND ({duckdb_typed_value_sql(raw(n), k)}) IS NULL THEN '{n}' END"
+            for n, k in spec.typed_fields
+        ]
+        bad.append(f"WHEN '{tag}' THEN coalesce({', '.join(checks)})")
+    tags = ", ".join(f"'{t}'" for t in PURCHASING)
+    return (
+        "WITH valid AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS v FROM po_change_feed), "
+        "parsed AS (SELECT *, coalesce(json_type(v, '$.message.data') = 'OBJECT', false) AS parsed FROM valid), "
+        "tagged AS (SELECT *, CASE WHEN parsed THEN json_extract_string(v, '$.message.data.Table') END AS tag "
+        "FROM parsed), "
+        f"checked AS (SELECT *, CASE WHEN tag IN ({tags}) THEN tag END AS route, "
+        f"CASE tag {' '.join(null_key)} END AS null_key, CASE tag {' '.join(bad)} END AS bad_field FROM tagged) "
+        "SELECT kafka_partition, kafka_offset, kafka_ts, value, tag, route, "
+        "CASE WHEN NOT parsed THEN 'malformed_json' WHEN tag IS NULL THEN 'missing_table' "
+        "WHEN route IS NULL THEN 'unknown_table' WHEN null_key IS NOT NULL THEN 'null_key' "
+        "WHEN bad_field IS NOT NULL THEN 'bad_value' END AS reason, "
+        "CASE WHEN route IS NULL THEN NULL ELSE coalesce(null_key, bad_field) END AS field FROM checked"
+    )
+
+
+# Reference SQL (DuckDB) over the classified feed; tests compare them.
+OUTCOME_SQL = _duck_outcome_sql()
+DEAD_LETTERS_SQL = (
+    f"SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, tag AS source_table, reason, field, "
+    f"value AS payload FROM ({OUTCOME_SQL}) WHERE reason IS NOT NULL"
+)
+SPLIT_ACCEPTED_FAILED_SQL = (
+    f"SELECT DISTINCT kafka_partition, kafka_offset, route, reason IS NULL AS accepted, reason, field "
+    f"FROM ({OUTCOME_SQL}) WHERE route IS NOT NULL"
+)
+MESSAGE_ACCOUNTING_SQL = (
+    f"SELECT tag, coalesce(reason, 'accepted') AS outcome, "
+    f"count(DISTINCT (kafka_partition, kafka_offset)) AS deliveries, count(*) AS landed_rows "
+    f"FROM ({OUTCOME_SQL}) GROUP BY ALL"
+)

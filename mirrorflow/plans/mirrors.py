@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mirrorflow.functions.decode import DELIVERY_ID, accepted_changes, key_string, snapshot_order
 from mirrorflow.functions.values import (
     change_sequence_number,
+    duckdb_typed_value_sql,
     image_field,
     rounded_line_amount,
     row_key,
@@ -398,30 +399,12 @@ ENGLISH_LOOKUP_ROWS_SQL = """
     SELECT 'ship_instr_texts', MANDT, EVERS, EVTXT FROM ship_instr_texts WHERE SPRAS = 'E'
 """
 
-def _duck_typed(raw: str, kind: str) -> str:
-    """DuckDB text of a field's typed value (null when blank or not convertible)."""
-    checks = {
-        "D": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE"),
-        "Q": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(13,3)"),
-        "A": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(13,2)"),
-        "P": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(11,2)"),
-        "R": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(9,5)"),
-        "T": ("[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)", "DECIMAL(3,1)"),
-        "I": ("[+-]?[0-9]+", "INTEGER"),
-        "X": ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?", "TIMESTAMP"),
-    }
-    if kind in ("S", "H"):
-        return raw
-    pattern, target = checks[kind]
-    return f"CASE WHEN trim({raw}) <> '' AND regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {target}) END"
-
-
 def current_mirror_sql(spec, snapshot_table: str) -> str:
     """DuckDB SQL of a current mirror: snapshot plus accepted changes, last in change order."""
     names = spec.names
     raw = {n: f"json_extract_string(value, '$.message.data.{n}')" for n in names}
     image = ", ".join(f"{raw[n]} AS r_{n}" for n in names)
-    typed = ", ".join(f'{_duck_typed(f"r_{n}", k)} AS "{n}"' for n, k in spec.fields)
+    typed = ", ".join(f'{duckdb_typed_value_sql(f"r_{n}", k)} AS "{n}"' for n, k in spec.fields)
     keys_ok = " AND ".join(f"r_{k} IS NOT NULL" for k in spec.key)
     no_bad = " AND ".join(
         [f"NOT (\"{n}\" IS NULL AND trim(r_{n}) <> '')" for n, k in spec.fields if k not in ("S", "H")] or ["true"]
