@@ -337,3 +337,10 @@ MESSAGE_ACCOUNTING_SQL = (
     f"count(DISTINCT (kafka_partition, kafka_offset)) AS deliveries, count(*) AS landed_rows "
     f"FROM ({OUTCOME_SQL}) GROUP BY ALL"
 )
+TRANSACTION_SIZES_SQL = (
+    "SELECT transaction_id, count(*) AS deliveries, list_sort(list(DISTINCT tag)) AS tags, "
+    "min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts FROM ("
+    "SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, tag, "
+    "json_extract_string(value, '$.message.headers.transactionId') AS transaction_id "
+    f"FROM ({OUTCOME_SQL}) WHERE reason IS NULL) WHERE transaction_id IS NOT NULL GROUP BY transaction_id"
+)
