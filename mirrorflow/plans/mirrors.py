@@ -498,3 +498,9 @@ UNMATCHED_LOOKUP_CODES_SQL = _with_mirrors(
     "SELECT 'ship_instr_texts', EVERS, count(*) FROM ekpo WHERE EVERS IS NOT NULL "
     "AND EVERS NOT IN (SELECT EVERS FROM ship_instr_texts WHERE SPRAS = 'E') GROUP BY EVERS"
 )
+CLIENT_MISMATCH_SQL = _with_mirrors(
+    "SELECT EBELN, header_clients, item_clients FROM "
+    "(SELECT EBELN, list_sort(list(DISTINCT MANDT)) AS header_clients FROM ekko GROUP BY EBELN) h "
+    "JOIN (SELECT EBELN, list_sort(list(DISTINCT MANDT)) AS item_clients FROM ekpo GROUP BY EBELN) i USING (EBELN) "
+    "WHERE len(list_distinct(list_concat(header_clients, item_clients))) > 1"
+)
