@@ -10,10 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorflow.llm import exact_dedup, jaccard, language, packing, personal_data, toxicity
+from mirrorflow.llm import embeddings, exact_dedup, jaccard, language, packing, personal_data, segmentation, toxicity
 from mirrorflow.session import new_work_dir, write_and_read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +86,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(text(base), 256).alias("base_sha256"),
         text(F.col("spans")).alias("spans"),
     )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of equal label connected by a cosine of 0.93 or more."""
+    return embeddings.similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled subword segmentations of every document, as lengths and checksums."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
+    found = segmentation.sample_segmentations(documents(spark, folder), model)
+    return found.select(
+        "doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob", "log_inclusion"
+    )
