@@ -40,7 +40,10 @@ def _split(part: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(first word of each row, number of each word's form, the distinct lower-case forms)."""
     words = pc.utf8_split_whitespace(part)
     rows = np.asarray(words.offsets, np.int64) - words.offsets[0].as_py()
-    coded = words.flatten().dictionary_encode()
+    flat = words.flatten()
+    full = pc.not_equal(flat, "")  # white space at either end of a text leaves an empty word
+    rows = np.r_[0, np.cumsum(np.asarray(full, bool))][rows]
+    coded = flat.filter(full).dictionary_encode()
     return rows, np.asarray(coded.indices, np.int64), pc.utf8_lower(coded.dictionary)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from mirrorflow.llm.tokens import WordTokenizer
+from mirrorflow.llm.tokens import word_tokenizer
 
 SHARD_TOKENS = 32_000_000
 
@@ -40,7 +40,7 @@ def cut_documents(
         raise ValueError("tokenizer_path must name a tokenizer file")
 
     def run(batches):
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for first, offsets, ids in tokenizer.encode(batch["text"], end_id):
                 sizes = np.diff(offsets)

@@ -19,10 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mirrorflow.llm.words import mix, text_slices
 
-SLICE = 8_000_000
+SLICE = 2_000_000
 FILTER_BITS = 22
 BYTE_LOG_PROB = -11.0
 MARK = "▁"
@@ -308,4 +309,4 @@ def decode_segmentations(segmented: DataFrame, model_path: str) -> DataFrame:
             texts = model.decode([ids or [] for ids in batch["ids"].to_pylist()]) if len(batch) else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return segmented.mapInArrow(run, segmented.schema.add("text", "string"))
+    return segmented.mapInArrow(run, StructType([*segmented.schema.fields]).add("text", "string"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from mirrorflow.llm.words import text_slices
 
 SLICE = 8_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 class WordTokenizer:
@@ -38,7 +39,12 @@ class WordTokenizer:
             self._clear()
         new = [w for w in forms if w not in self.places]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            # letters and the marks after them are separate pre-tokens, so "word", "word," and "Word." share one encoding
+            stems = [w.rstrip(".,") if w[-1:] in (".", ",") and w.rstrip(".,").isalpha() else w for w in new]
+            stems = [w.lower() if w.isascii() and w.isalpha() else w for w in stems]
+            parts = list({*stems, *(w[len(t) :] for w, t in zip(new, stems))})
+            ids = dict(zip(parts, (e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))))
+            found = [ids[t] + ids[w[len(t) :]] if len(t) < len(w) else ids[t] for w, t in zip(new, stems)]
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
             self.ids.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(self.lengths[-1].sum())))
@@ -58,7 +64,15 @@ class WordTokenizer:
             firsts = np.r_[0, np.cumsum(lengths)][word]
             sizes = lengths[word]
             before = np.r_[0, np.cumsum(sizes)]
-            flat = ids[np.repeat(firsts - before[:-1], sizes) + np.arange(before[-1])]
+            place = np.arange(before[-1], dtype=np.int32)
+            place += np.repeat((firsts - before[:-1]).astype(np.int32), sizes)
+            flat = ids[place]
             ends = before[rows[1:]]
             offsets = np.r_[0, ends + np.arange(1, len(part) + 1)]
             yield start, offsets, np.insert(flat, ends, end_id).astype("<u4")
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer for `path`, whose remembered words outlast a task."""
+    return WordTokenizer(path)
