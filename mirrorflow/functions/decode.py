@@ -41,7 +41,8 @@ def parse_envelope(feed: DataFrame) -> DataFrame:
     The raw ``value`` is kept as the payload.
     """
     env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
-    parsed = feed.withColumn("_env", env)
+    # A generator, because Spark would copy a plain expression into every filter on a parsed part.
+    parsed = feed.select("*", F.inline(F.array(F.struct(env.alias("_env")))))
     data = F.col("_env.message.data")
     headers = F.col("_env.message.headers")
     is_parsed = data.isNotNull()
