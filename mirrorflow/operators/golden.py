@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorflow.functions.values import rounded_line_amount, unit_price
+from mirrorflow.operators.mirror import restrict_to_orders
 
 # Mirror fields the golden record reads, per table.
 GOLDEN_INPUTS = {
@@ -71,13 +72,6 @@ def qualifying_deliveries(ekbe: DataFrame) -> DataFrame:
     )
 
 
-def restrict_to_orders(df: DataFrame, orders: DataFrame | None) -> DataFrame:
-    """Semi-join a mirror to a set of order numbers (column EBELN)."""
-    if orders is None:
-        return df
-    return df.join(orders.select("EBELN"), "EBELN", "left_semi")
-
-
 def golden_rows(
     ekko: DataFrame,
     ekpo: DataFrame,

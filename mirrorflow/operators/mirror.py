@@ -26,6 +26,24 @@ def latest_per_key(versions: DataFrame, key: list[str], order_col: str = "_ord")
     return agg.select(*key, *[F.col(f"_win.{c}").alias(c) for c in payload + [order_col]])
 
 
+def restrict_to_orders(df: DataFrame, orders: DataFrame | None) -> DataFrame:
+    """Semi-join rows to a set of order numbers (column EBELN); all rows if it is None."""
+    if orders is None:
+        return df
+    return df.join(orders.select("EBELN"), "EBELN", "left_semi").select(df.columns)
+
+
+def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """A stored mirror after accepted changes, both with ``_ord``.
+
+    The result keeps ``_ord``, so a later upsert can tell newer from older
+    changes and applying the same changes again leaves it as it is.
+    """
+    columns = [*spec.names, "_ord"]
+    versions = stored.select(*columns).unionByName(changes.select(*columns))
+    return latest_per_key(versions, list(spec.key)).select(*columns)
+
+
 def mirror_versions(
     snapshot: DataFrame | None,
     decoded: DataFrame,
@@ -61,6 +79,7 @@ def current_mirror(
     spec: TableSpec,
     *extra: str,
     columns: list[str] | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """The current mirror of one table: one typed row per key, fields in list order.
 
@@ -68,7 +87,9 @@ def current_mirror(
     version; callers drop them for the plain mirror. With ``columns`` only those
     fields (and the key) are kept: the winner of a key depends on change order
     alone, so projecting before picking it gives the same rows, narrower.
+    With ``orders`` only the versions of those orders are read and aggregated; the
+    order number is part of every key.
     """
-    versions = mirror_versions(snapshot, decoded, spec, *extra, columns=columns)
+    versions = restrict_to_orders(mirror_versions(snapshot, decoded, spec, *extra, columns=columns), orders)
     latest = latest_per_key(versions, list(spec.key))
     return latest.select(*_fields(spec, columns), "_ord", *extra)

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from mirrorflow.functions.decode import DELIVERY_ID, bad_fields
 from mirrorflow.functions.values import duckdb_typed_value_sql, image_field, row_key, typed_value
 from mirrorflow.plans.context import FeedContext
+from mirrorflow.session import new_work_dir
 from mirrorflow.specs import EKPV, PURCHASING, TableSpec
 
+LETTER_FOLDER = "source"  # folder column of the dead-letter table
+
+
 def _tag_case(specs: dict[str, TableSpec], build) -> Column:
     expr = None
     for tag, spec in specs.items():
@@ -104,9 +108,25 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     )
 
 
+def by_source(letters: DataFrame) -> DataFrame:
+    """Add the folder column of the dead-letter table.
+
+    The tag stays a column of its own: a folder name cannot tell an empty tag from a missing one.
+    """
+    return letters.withColumn(LETTER_FOLDER, F.col("source_table"))
+
+
+def write_dead_letters(decoded: DataFrame) -> DataFrame:
+    """Write every rejected delivery once, in folders by source table, and return the table read back."""
+    path = new_work_dir(decoded.sparkSession, "dead_letters")
+    letters = dead_letters(decoded).dropDuplicates(DELIVERY_ID)
+    by_source(letters).write.partitionBy(LETTER_FOLDER).parquet(path)
+    return decoded.sparkSession.read.schema(letters.schema).parquet(path).select(letters.columns)
+
+
 def dead_letter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery that is not accepted, with its reason and raw payload."""
-    return dead_letters(FeedContext(spark, data_dir).decoded).dropDuplicates(DELIVERY_ID)
+    """Set aside every delivery that is not accepted, with its reason and raw payload."""
+    return write_dead_letters(FeedContext(spark, data_dir).decoded)
 
 
 def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +150,10 @@ def explode_row_image(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_table_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag, every field seen in after-images, its earliest position and frequency."""
     d = FeedContext(spark, data_dir).decoded.where(F.col("parsed") & F.col("tag").isNotNull())
-    exploded = d.select(*DELIVERY_ID, "tag", F.posexplode(F.map_keys("data")).alias("pos", "field"))
-    per_delivery = exploded.groupBy("tag", "field", *DELIVERY_ID).agg(F.min("pos").alias("pos"))
-    return per_delivery.groupBy("tag", "field").agg(
+    once = d.select(*DELIVERY_ID, "tag", F.map_keys("data").alias("names")).dropDuplicates(DELIVERY_ID)
+    exploded = once.select("tag", "names", F.posexplode("names").alias("pos", "field"))
+    first = exploded.where(F.array_position("names", F.col("field")) == F.col("pos") + 1)  # an image can repeat a name
+    return first.groupBy("tag", "field").agg(
         (F.min("pos") + 1).cast("int").alias("first_position"),
         F.count(F.lit(1)).alias("deliveries"),
     )

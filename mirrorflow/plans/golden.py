@@ -22,9 +22,9 @@ from mirrorflow.operators.refresh import (
     window_start,
     windowed_upsert,
 )
-from mirrorflow.plans.activity import accepted_deliveries
+from mirrorflow.plans.activity import accepted_deliveries, changed_orders_per_window
 from mirrorflow.plans.context import FeedContext
-from mirrorflow.session import new_work_dir
+from mirrorflow.session import write_and_read
 from mirrorflow.specs import PURCHASING
 
 LONG_RUNNING_ORDER = "4700000010"  # the transfer order golden_for_order follows
@@ -33,19 +33,16 @@ REFRESH_INTERVAL = ("2026-03-02 00:00:00", "2026-03-02 06:00:00")  # refresh_cha
 
 
 def golden_record_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The golden record over the current mirrors and the two text lookups."""
-    return FeedContext(spark, data_dir, materialize=True).golden()
+    """Build and write the golden table from the current mirrors and the two text lookups."""
+    return write_and_read(FeedContext(spark, data_dir, materialize=True).golden(), "golden")
 
 
 def golden_for_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden rows of the long-running transfer order only.
 
-    The order filter is applied to every mirror before the join, so it reaches
-    the snapshot scans and the decoded feed.
+    Only this order's images and snapshot rows are decoded, written and joined.
     """
-    ctx = FeedContext(spark, data_dir, materialize=True)
-    orders = spark.range(1).select(F.lit(LONG_RUNNING_ORDER).alias("EBELN"))
-    return ctx.golden(orders=orders).where(F.col("PO_DOC") == LONG_RUNNING_ORDER)
+    return FeedContext(spark, data_dir, materialize=True, order=LONG_RUNNING_ORDER).golden()
 
 
 def golden_by_ship_plant_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +80,7 @@ def refresh_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def golden_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot-only golden table with the whole feed's golden rows merged over it."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    merged = merge_by_key(ctx.snapshot_golden(), ctx.golden())
-    path = new_work_dir(spark, "golden_upsert_merge")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(merge_by_key(ctx.snapshot_golden(), write_and_read(ctx.golden(), "golden")), "golden_merged")
 
 
 def refresh_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +88,7 @@ def refresh_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = REFRESH_INTERVAL
     ctx = FeedContext(spark, data_dir, before=end, materialize=True)
     acc = accepted_deliveries(ctx).where(F.col("kafka_ts") >= F.lit(start).cast("timestamp_ntz"))
-    return ctx.golden(orders=acc.select("EBELN").distinct())
+    return ctx.golden(orders=write_and_read(acc.select("EBELN").distinct(), "changed_orders"))
 
 
 def _batch_inputs(ctx: FeedContext) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -105,8 +99,17 @@ def _batch_inputs(ctx: FeedContext) -> tuple[dict[str, DataFrame], dict[str, Dat
 
 
 def golden_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The golden table after upsert refreshes of every 15-second arrival window."""
+    """The golden table after upsert refreshes of every 15-second arrival window.
+
+    The mirrors are written first, then the golden table.
+    """
     ctx = FeedContext(spark, data_dir, materialize=True)
+    for tag in PURCHASING:
+        ctx.stored_mirror(tag)
+    return write_and_read(_upserted(ctx), "golden")
+
+
+def _upserted(ctx: FeedContext) -> DataFrame:
     base, changes = _batch_inputs(ctx)
     out = windowed_upsert(
         ctx.snapshot_golden(), base, changes, ctx.confirm_texts, ctx.ship_texts, REFRESH_SECONDS
@@ -119,17 +122,21 @@ def golden_refresh_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A replace refresh of an order drops all its rows and writes its rows at the
     window's end, so only each order's last refresh matters; one refresh of all
-    changed orders against the final mirrors leaves the same table.
+    changed orders against the final mirrors leaves the same table. The mirrors
+    and the orders refreshed in each window are written before the golden table.
     """
     ctx = FeedContext(spark, data_dir, materialize=True)
-    changed = accepted_deliveries(ctx).select("EBELN").distinct()
-    return replace_orders(ctx.snapshot_golden(), ctx.golden(orders=changed), changed).select(*GOLDEN_COLUMNS)
+    mirrors = {tag: ctx.stored_mirror(tag) for tag in PURCHASING}
+    refreshed = write_and_read(changed_orders_per_window(accepted_deliveries(ctx)), "refreshed_orders")
+    changed = write_and_read(refreshed.select("EBELN").distinct(), "changed_orders")
+    golden = replace_orders(ctx.snapshot_golden(), ctx.golden_over(mirrors, changed), changed)
+    return write_and_read(golden.select(*GOLDEN_COLUMNS), "golden")
 
 
 def stale_golden_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert-maintained golden rows that a full rebuild no longer produces as they are."""
-    upsert = golden_refresh_upsert(spark, data_dir)
-    rebuild = golden_record_full_build(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
+    upsert, rebuild = _upserted(ctx), ctx.golden()
     rb = rebuild.select(*GOLDEN_KEY, F.struct(*GOLDEN_COLUMNS).alias("_rb"))
     up = upsert.select(*GOLDEN_KEY, F.struct(*GOLDEN_COLUMNS).alias("_up"))
     matched = up.join(rb, GOLDEN_KEY, "left").groupBy(*GOLDEN_KEY).agg(

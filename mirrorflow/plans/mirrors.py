@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirrorflow.functions.decode import DELIVERY_ID, accepted_changes, key_string, snapshot_order
+from mirrorflow.functions.decode import DELIVERY_ID, accepted_changes, classify, key_string, snapshot_order
 from mirrorflow.functions.values import (
     change_sequence_number,
     duckdb_typed_value_sql,
@@ -22,6 +22,8 @@ from mirrorflow.functions.values import (
 from mirrorflow.operators.golden import LOOKUP_LANGUAGE, qualifying_deliveries, transfer_headers
 from mirrorflow.operators.mirror import latest_per_key
 from mirrorflow.plans.context import FeedContext
+from mirrorflow.plans.feed import write_dead_letters
+from mirrorflow.session import write_and_read
 from mirrorflow.specs import EKET, EKPO, PURCHASING
 
 ITEMS_AS_OF = "2026-03-05 12:00:00"  # the arrival instant items_as_of reconstructs
@@ -30,11 +32,22 @@ HIGH_SENTINEL = "9999-12-31"  # the ERP's "open end" high value
 
 
 def _sync(tag: str):
+    spec = PURCHASING[tag]
+
     def sync(spark: SparkSession, data_dir: str) -> DataFrame:
-        return FeedContext(spark, data_dir).mirror(tag)
+        ctx = FeedContext(spark, data_dir)
+        checked = classify(ctx.parsed.where(F.col("tag") == tag), {tag: spec})
+        payload = F.when(F.col("status") != "accepted", F.col("value")).alias("value")
+        kept = ["kafka_ts", "tag", "route", "change_sequence", "data", "reason", "field", "status"]
+        deliveries = write_and_read(checked.select(*DELIVERY_ID, *kept, payload), f"deliveries_{tag}")
+        write_dead_letters(deliveries)
+        return ctx.stored_mirror(tag, deliveries).select(*spec.names)
 
     sync.__name__ = f"sync_mirror_{tag.lower()}"
-    sync.__doc__ = f"Current {PURCHASING[tag].description} mirror after upserting accepted {tag} changes."
+    sync.__doc__ = (
+        f"Upsert accepted {tag} changes into the stored {spec.description} mirror and return it; "
+        "its rejects go to a dead-letter table."
+    )
     return sync
 
 
@@ -136,10 +149,10 @@ def item_mirror_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror rows whose winning version is a DELETE message (the row is kept)."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     parts = []
     for tag, spec in PURCHASING.items():
-        m = ctx.mirror_with_meta(tag, "operation", "kafka_ts", "change_sequence")
+        m = ctx.mirror_with_meta(tag, "operation", "kafka_ts", "change_sequence", columns=["LOEKZ"])
         loekz = F.col("LOEKZ") if "LOEKZ" in spec.names and tag in ("EKKO", "EKPO") else F.lit(None).cast("string")
         parts.append(
             m.where(F.col("operation") == "DELETE").select(
@@ -158,12 +171,12 @@ def deleted_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current child rows whose order has no current header under any client."""
-    ctx = FeedContext(spark, data_dir)
-    headers = ctx.mirror("EKKO").select("EBELN").distinct()
+    ctx = FeedContext(spark, data_dir, materialize=True)
+    headers = ctx.mirror("EKKO", ["EBELN"]).select("EBELN").distinct()
     parts = []
     for tag in ("EKPO", "EKET", "EKPV", "EKBE"):
         spec = PURCHASING[tag]
-        child = ctx.mirror(tag).join(headers, "EBELN", "left_anti")
+        child = ctx.mirror(tag, list(spec.key)).join(headers, "EBELN", "left_anti")
         parts.append(child.select(F.lit(tag).alias("table"), key_string(spec).alias("row_key"), "EBELN"))
     out = parts[0]
     for p in parts[1:]:
@@ -173,7 +186,7 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose current header and items carry different clients."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     h = ctx.mirror("EKKO").groupBy("EBELN").agg(F.array_sort(F.collect_set("MANDT")).alias("header_clients"))
     i = ctx.mirror("EKPO").groupBy("EBELN").agg(F.array_sort(F.collect_set("MANDT")).alias("item_clients"))
     both = h.join(i, "EBELN")
@@ -182,14 +195,14 @@ def client_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentinel_date_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentinel and null counts for every date field of the five current mirrors."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     low = F.lit(LOW_SENTINEL).cast("date")
     high = F.lit(HIGH_SENTINEL).cast("date")
     parts = []
     for tag, spec in PURCHASING.items():
         if not spec.date_fields:
             continue
-        m = ctx.mirror(tag)
+        m = ctx.mirror(tag, spec.date_fields)
         aggs = [F.count(F.lit(1)).alias("rows")]
         for f in spec.date_fields:
             aggs += [
@@ -260,7 +273,7 @@ def filter_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_schedule_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current schedule line paired with its current item (any client)."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     s = ctx.mirror("EKET").select(
         F.col("MANDT").alias("SCHED_MANDT"), "EBELN", "EBELP", "ETENR", "EINDT", F.col("MENGE").alias("SCHED_QTY")
     )
@@ -274,7 +287,7 @@ def join_schedule_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_order_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current item with its stock-transfer header (any client)."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     i = ctx.mirror("EKPO").select(F.col("MANDT").alias("ITEM_MANDT"), "EBELN", "EBELP", "WERKS")
     h = transfer_headers(ctx.mirror("EKKO")).select(
         F.col("MANDT").alias("HEADER_MANDT"), "EBELN", "BSART", "RESWK", "LIFNR"
@@ -286,7 +299,7 @@ def join_order_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_shipping_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current item with its optional shipping rows."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     i = ctx.mirror("EKPO").select("MANDT", "EBELN", "EBELP")
     s = ctx.mirror("EKPV").select(F.col("MANDT").alias("SHIP_MANDT"), "EBELN", "EBELP", "LPRIO", "VSBED")
     return i.join(s, ["EBELN", "EBELP"], "left").select("MANDT", "EBELN", "EBELP", "SHIP_MANDT", "LPRIO", "VSBED")
@@ -314,7 +327,7 @@ def join_shipping_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each qualifying delivery attached to its current item (any client)."""
-    ctx = FeedContext(spark, data_dir)
+    ctx = FeedContext(spark, data_dir, materialize=True)
     i = ctx.mirror("EKPO").select(F.col("MANDT").alias("ITEM_MANDT"), "EBELN", "EBELP")
     h = qualifying_deliveries(ctx.mirror("EKBE")).select(
         F.col("MANDT").alias("HIST_MANDT"), "EBELN", "EBELP", "ZEKKN", "GJAHR", "BELNR", "BUZEI", "MENGE"

@@ -2,14 +2,12 @@
 
 Each is a windowed aggregation with a watermark in append mode, so a window
 is emitted once, when the watermark passes its end, and its state is dropped.
-When the input is complete (a bounded replay), ``finish_windows`` appends the
-windows that were still open, computed from the same source as a batch query,
-so the sink ends with an exact count for every window.
+When the input has ended, ``end_marker`` closes the windows that are still open.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,32 +20,32 @@ WATERMARK = "10 minutes"  # how late arrivals may be before their window closes
 
 def _windowed(df: DataFrame, time_col: str, size: str, *keys: str, **aggs) -> DataFrame:
     out = df.groupBy(F.window(time_col, size).alias("w"), *keys).agg(*[a.alias(n) for n, a in aggs.items()])
-    return out.select(
+    return _bounds(out, *keys, *aggs)
+
+
+def _bounds(windows: DataFrame, *columns: str) -> DataFrame:
+    return windows.select(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        *keys,
-        *aggs,
+        *columns,
     )
 
 
 def _deliveries(stream: DataFrame) -> DataFrame:
     """Decoded deliveries with arrival event time, copies dropped within the watermark."""
-    timed = stream.withColumn("_event_time", F.col("kafka_ts").cast("timestamp"))
-    if not stream.isStreaming:
-        return decode(timed.dropDuplicates(DELIVERY_ID), PURCHASING)
-    timed = timed.withWatermark("_event_time", WATERMARK)
+    timed = stream.withColumn("_event_time", F.col("kafka_ts").cast("timestamp")).withWatermark("_event_time", WATERMARK)
     return decode(timed.dropDuplicatesWithinWatermark(DELIVERY_ID), PURCHASING)
 
 
 def changes_per_minute(stream: DataFrame) -> DataFrame:
     """Accepted deliveries and distinct orders per 1-minute arrival window and table."""
     acc = _deliveries(stream).where(F.col("status") == "accepted")
-    acc = acc.withColumn("EBELN", image_field(F.col("data"), "EBELN"))
-    return _windowed(
-        acc, "_event_time", "1 minute", "tag",
-        deliveries=F.count(F.lit(1)),
-        orders=F.size(F.collect_set("EBELN")).cast("bigint"),
-    )
+    # Per order first: state is one small row per order, and none holds a list of orders.
+    per_order = acc.groupBy(
+        F.window("_event_time", "1 minute").alias("w"), "tag", image_field(F.col("data"), "EBELN").alias("EBELN")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_minute = per_order.groupBy("w", "tag").agg(F.sum("n").alias("deliveries"), F.count("EBELN").alias("orders"))
+    return _bounds(per_minute, "tag", "deliveries", "orders")
 
 
 def dead_letter_counts(stream: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def changes_by_commit_minute(stream: DataFrame) -> DataFrame:
     timed = decoded.withColumn(
         "_commit_time", typed_value(image_field(F.col("data"), "ATT_Rep_Time"), "X").cast("timestamp")
     ).where(F.col("_commit_time").isNotNull())
-    timed = timed.withWatermark("_commit_time", WATERMARK)
+    timed = timed.withWatermark("_commit_time", WATERMARK).dropDuplicatesWithinWatermark(DELIVERY_ID)
     return _windowed(timed, "_commit_time", "1 minute", "tag", changes=F.count(F.lit(1)))
 
 
@@ -82,17 +80,19 @@ def write_append(agg: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     )
 
 
-def finish_windows(spark: SparkSession, emitted: str, complete: DataFrame, key: list[str]) -> DataFrame:
-    """Emitted windows plus the windows still open when a bounded input ended.
+def end_marker(feed: DataFrame) -> DataFrame:
+    """One empty record that arrives a day after the last one of a topic that has ended.
 
-    ``complete`` is the same aggregation computed as a batch query over the
-    whole input; windows already emitted by the stream are final and kept.
+    Appended to the topic it moves the watermark past every open window, so the stream
+    itself emits them. Its own window stays open and is never counted.
     """
-    done = spark.read.schema(complete.schema).parquet(emitted)
-    seen = done.select(*[F.col(k).alias(f"_seen_{k}") for k in key])
-    cond = None
-    for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
-        cond = c if cond is None else cond & c
-    rest = complete.join(seen, cond, "left_anti")
-    return done.unionByName(rest)
+    ahead = (F.max("kafka_ts") + F.expr("INTERVAL 1 DAY")).alias("kafka_ts")
+    last = feed.agg(ahead, F.max("kafka_offset").alias("last"))
+    return last.where(F.col("last").isNotNull()).select(
+        F.lit(None).cast("string").alias("topic"),
+        F.lit(-1).alias("kafka_partition"),
+        F.col("last").alias("kafka_offset"),
+        "kafka_ts",
+        F.lit(None).cast("string").alias("msg_key"),
+        F.lit(None).cast("string").alias("value"),
+    )
