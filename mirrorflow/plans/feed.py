@@ -37,6 +37,11 @@ def _key_text(specs: dict[str, TableSpec]) -> Column:
     return _tag_case(specs, lambda s: row_key(*[image_field(F.col("data"), k) for k in s.key]))
 
 
+def image_key() -> Column:
+    """Row key text of a routed image of any mirrored table."""
+    return _key_text(PURCHASING)
+
+
 def decode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivery: envelope headers, tag, commit time, order and outcome."""
     d = FeedContext(spark, data_dir).decoded
