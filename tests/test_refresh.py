@@ -1,5 +1,6 @@
 from feedmaker import envelope, header, hist, item, sched, write_folder
 from brute_force import as_set, load_inputs, replay_windows
+from mirrorflow.operators.golden import GOLDEN_KEY
 from mirrorflow.plans import golden
 
 # Changes spread over windows, made up to make golden rows go stale in
@@ -35,10 +36,11 @@ def test_upsert_matches_window_replay(spark, tmp_path):
     expected = as_set(replay_windows(*load_inputs(spark, folder)))
     got = as_set(golden.golden_refresh_upsert(spark, folder).toPandas())
     assert got == expected
-    full = as_set(golden.golden_record_full_build(spark, folder).toPandas())
-    assert full != expected  # some rows went stale
-    stale = golden.stale_golden_rows(spark, folder).collect()
-    assert {r.status for r in stale} == {"gone", "changed"} or stale
+    kept = {tuple(r[k] for k in GOLDEN_KEY): r for r in golden.golden_refresh_upsert(spark, folder).collect()}
+    full = {tuple(r[k] for k in GOLDEN_KEY): r for r in golden.golden_record_full_build(spark, folder).collect()}
+    stale = {k: "changed" if k in full else "gone" for k, r in kept.items() if full.get(k) != r}
+    assert stale
+    assert {tuple(r)[:4]: r.status for r in golden.stale_golden_rows(spark, folder).collect()} == stale
 
 
 def test_replace_matches_window_replay_and_full_build(spark, tmp_path):
