@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,8 +12,9 @@ import pyarrow.compute as pc
 
 from mirrorflow.llm.words import text_slices
 
-SLICE = 8_000_000
-CACHED_WORDS = 800_000
+SLICE = 16_000_000
+CACHED_WORDS = 4_000_000
+MARKS = "!\"#$%&()*+,-./:;=?@[]^_{}~"
 
 
 class WordTokenizer:
@@ -23,35 +25,41 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self._clear()
 
     def _clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
-        self.lengths: list[np.ndarray] = []
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def _table(self, forms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(place of each form, all ids, length of each place)."""
-        if len(self.places) > CACHED_WORDS:
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        # letters and the marks after them are separate pre-tokens, so "word", "word," and "Word." share one encoding
+        pairs = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if not stem.isalpha():
+                stem = word
+            pairs += stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
+        parts = pa.array(pairs, pa.large_string()).dictionary_encode()
+        encodings = self.tokenizer.encode_batch_fast(parts.dictionary.to_pylist(), add_special_tokens=False)
+        ids = pa.array([e.ids for e in encodings], self.ids.type).take(parts.indices)
+        return pa.LargeListArray.from_arrays(pa.array(np.asarray(ids.offsets)[::2]), ids.values)
+
+    def _places(self, forms: pa.Array) -> np.ndarray:
+        """Where each form stands in `words` and `ids`, after taking in the new ones."""
+        if len(self.words) > CACHED_WORDS:
             self._clear()
-        new = [w for w in forms if w not in self.places]
-        if new:
-            # letters and the marks after them are separate pre-tokens, so "word", "word," and "Word." share one encoding
-            stems = [w.rstrip(".,") if w[-1:] in (".", ",") and w.rstrip(".,").isalpha() else w for w in new]
-            stems = [w.lower() if w.isascii() and w.isalpha() else w for w in stems]
-            parts = list({*stems, *(w[len(t) :] for w, t in zip(new, stems))})
-            ids = dict(zip(parts, (e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))))
-            found = [ids[t] + ids[w[len(t) :]] if len(t) < len(w) else ids[t] for w, t in zip(new, stems)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            self.lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            self.ids.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(self.lengths[-1].sum())))
-            self.ids, self.lengths = [np.concatenate(self.ids)], [np.concatenate(self.lengths)]
-        if not forms:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        return np.fromiter((self.places[w] for w in forms), np.int64, len(forms)), self.ids[0], self.lengths[0]
+        places = np.array(pc.fill_null(pc.index_in(forms, self.words), -1))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self.words) + np.arange(len(new))
+            words = forms.take(pa.array(new))
+            self.ids = pa.concat_arrays([self.ids, self._encode_words(words.to_pylist())])
+            self.words = pa.concat_arrays([self.words, words])
+        return places
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, row offsets, ids) by slices of the column; every text, null ones too, ends with `end_id`."""
@@ -59,17 +67,11 @@ class WordTokenizer:
             words = pc.ascii_split_whitespace(part)
             rows = np.asarray(words.offsets, np.int64) - words.offsets[0].as_py()
             coded = words.flatten().dictionary_encode()
-            places, ids, lengths = self._table(coded.dictionary.to_pylist())
-            word = places[np.asarray(coded.indices, np.int64)]
-            firsts = np.r_[0, np.cumsum(lengths)][word]
-            sizes = lengths[word]
-            before = np.r_[0, np.cumsum(sizes)]
-            place = np.arange(before[-1], dtype=np.int32)
-            place += np.repeat((firsts - before[:-1]).astype(np.int32), sizes)
-            flat = ids[place]
-            ends = before[rows[1:]]
-            offsets = np.r_[0, ends + np.arange(1, len(part) + 1)]
-            yield start, offsets, np.insert(flat, ends, end_id).astype("<u4")
+            places = self._places(coded.dictionary)
+            ends = np.full(len(part), len(self.ids), np.int32)
+            sequence = np.insert(places[np.asarray(coded.indices)], rows[1:], ends)
+            ids = pa.concat_arrays([self.ids, pa.array([[end_id]], self.ids.type)]).take(pa.array(sequence))
+            yield start, np.asarray(ids.offsets)[rows + np.arange(len(rows))], np.asarray(ids.values)
 
 
 @lru_cache(maxsize=1)
