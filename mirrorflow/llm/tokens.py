@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from mirrorflow.llm.words import text_slices
 
-SLICE = 16_000_000
+SLICE = 8_000_000
 CACHED_WORDS = 4_000_000
 MARKS = "!\"#$%&()*+,-./:;=?@[]^_{}~"
 
