@@ -14,6 +14,8 @@ every run and in every partition.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,8 +25,9 @@ from pyspark.sql.types import StructType
 
 from mirrorflow.llm.words import mix, text_slices
 
-SLICE = 2_000_000
-FILTER_BITS = 22
+LATTICE_BYTES = 2_000_000
+SEARCH_WORDS = 200_000
+FILTER_BITS = 20
 BYTE_LOG_PROB = -11.0
 MARK = "▁"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -83,12 +86,14 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, forms: list[str]):
         points = np.frombuffer("".join(MARK + w + "\0" for w in forms).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        ends = np.cumsum([len(w) + 2 for w in forms]) - 1
+        sizes = np.fromiter(map(len, forms), np.int64, len(forms)) + 2
+        ends = np.cumsum(sizes) - 1
+        end_of = np.repeat(ends, sizes)
         self.starts = np.r_[0, ends[:-1] + 1] if len(forms) else np.zeros(0, np.int64)
         inside = np.ones(len(points), bool)
         inside[ends] = False
         at = np.flatnonzero(inside)
-        left = np.repeat(ends, [len(w) + 2 for w in forms])[at] - at
+        left = end_of[at] - at
         codes, covered = np.zeros(len(at), np.uint64), np.zeros(len(points), bool)
         source, target, piece, score = [], [], [], []
         for n in range(1, max(vocabulary.prefixes) + 1):
@@ -107,21 +112,21 @@ class Lattice:
         source.append(bare), target.append(bare + 1), piece.append(-1 - points[bare].astype(np.int64)), score.append(BYTE_LOG_PROB * size)
         source, target, piece, score = (np.concatenate(x) for x in (source, target, piece, score))
         self.target = target
-        mass = self._masses(source, score, ends, len(points))
+        mass = self._masses(source, score, end_of)
         log_p = score + mass[target] - mass[source]
-        order = np.lexsort((-log_p, source))  # a node's likeliest edge first
+        order = np.argsort(source - np.exp(log_p) / 2, kind="stable")  # by node, its likeliest edge first
         source, self.target, self.piece, self.log_p = source[order], target[order], piece[order], log_p[order]
         self.source, self.p = source, np.exp(self.log_p)
-        self.first = np.searchsorted(source, np.arange(len(points) + 1))
+        self.first = np.r_[0, np.cumsum(np.bincount(source, minlength=len(points)))]
         self.sums = np.r_[0.0, np.cumsum(self.p)]
         self.at_end = ~inside
 
-    def _masses(self, source, score, ends, size) -> np.ndarray:
+    def _masses(self, source, score, end_of) -> np.ndarray:
         """Log of the summed probability of all ways from each node to its word's end."""
-        mass = np.zeros(size)
-        distance = ends[np.searchsorted(ends, source)] - source
-        order = np.lexsort((source, distance))
-        cuts = np.searchsorted(distance[order], np.arange(1, int(distance.max(initial=0)) + 2))
+        mass = np.zeros(len(end_of))
+        distance = end_of[source] - source
+        order = np.argsort(distance * len(end_of) + source, kind="stable")
+        cuts = np.cumsum(np.bincount(distance, minlength=1))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             own = order[a:b]
             if len(own):
@@ -159,6 +164,11 @@ class Lattice:
         return np.array([i for p in found.tolist() for i in ([p] if p >= 0 else [first_byte + b for b in chr(-1 - p).encode("utf-8", "replace")])])
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
 def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((mix(keys) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
 
@@ -243,12 +253,29 @@ def _sample(lattice: Lattice, rows: np.ndarray, forms: np.ndarray, keys: np.ndar
             own = slice(cuts[i], cuts[i + 1])
             if value is None:
                 value = float(-np.log(-np.log(texts[i].draws(-2, 1)[0])))
-            texts[i].add(np.r_[head_words, walked[own]], np.r_[head, edges[own]], value, since)
+            path = (np.r_[head_words, walked[own]], np.r_[head, edges[own]]) if since else (walked[own], edges[own])
+            texts[i].add(*path, value, since)
         if turn + 1 < k:
             heads = {i: b for i in heads if (b := texts[i].branch())}
     return texts
 
 
+def _result(ids: pa.Array, texts: list[_Text], first_byte: int) -> pa.RecordBatch:
+    row, sample, pieces, log_prob, log_inclusion = [], [], [], [], []
+    for i, text in enumerate(texts):
+        limit = text.best()[0]
+        for s, (_, edges, before) in enumerate(text.paths):
+            gap = float(before[-1]) - limit
+            row.append(i)
+            sample.append(s)
+            pieces.append(np.asarray(text.lattice.ids(edges, first_byte), np.int32))
+            log_prob.append(float(before[-1]))
+            log_inclusion.append(0.0 if gap > 30 else gap if gap < -30 else float(np.log(-np.expm1(-np.exp(gap)))))
+    columns = [ids.take(pa.array(row, pa.int64())), pa.array(sample, pa.int32()), pa.array(pieces, pa.list_(pa.int32()))]
+    columns += [pa.array(log_prob, pa.float64()), pa.array(log_inclusion, pa.float64())]
+    return pa.RecordBatch.from_arrays(columns, ["id", "sample", "ids", "log_prob", "log_inclusion"])
+
+
 _OUT = "id long, sample int, ids array<int>, log_prob double, log_inclusion double"
 
 
@@ -266,10 +293,10 @@ def sample_segmentations(
     """
 
     def run(batches):
-        vocabulary = Vocabulary(model_path)
+        vocabulary = _vocabulary(model_path)
         for batch in batches:
             keys = np.asarray(batch["id"].fill_null(-1), np.int64).view(np.uint64)
-            for start, part in text_slices(batch["text"], SLICE):
+            for start, part in text_slices(batch["text"], LATTICE_BYTES):
                 words = pc.ascii_split_whitespace(part)
                 flat = words.flatten()
                 full = np.asarray(pc.not_equal(flat, ""), bool)
@@ -277,22 +304,15 @@ def sample_segmentations(
                 rows = np.r_[0, np.cumsum(full)][offsets]
                 coded = flat.filter(pa.array(full)).dictionary_encode()
                 lattice = Lattice(vocabulary, coded.dictionary.to_pylist())
-                texts = _sample(lattice, rows, np.asarray(coded.indices, np.int64), mix(keys[start : start + len(part)]), samples)
-                for first in range(0, len(texts), 500):
-                    out = [[], [], [], [], []]
-                    for i, text in enumerate(texts[first : first + 500], start + first):
-                        limit = text.best()[0]
-                        for s, (_, edges, before) in enumerate(text.paths):
-                            log_p = float(before[-1])
-                            gap = log_p - limit
-                            inclusion = 0.0 if gap > 30 else gap if gap < -30 else float(np.log(-np.expm1(-np.exp(gap))))
-                            ids = lattice.ids(edges, vocabulary.first_byte)
-                            for column, x in zip(out, (batch["id"][i].as_py(), s, np.asarray(ids, np.int32), log_p, inclusion)):
-                                column.append(x)
-                    types = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(out, types)], ["id", "sample", "ids", "log_prob", "log_inclusion"]
-                    )
+                places = np.asarray(coded.indices, np.int64)
+                first = 0
+                while first < len(part):
+                    last = max(first + 1, min(first + 500, int(np.searchsorted(rows, rows[first] + SEARCH_WORDS, "right")) - 1))
+                    own = rows[first : last + 1]
+                    ids = batch["id"].slice(start + first, last - first)
+                    texts = _sample(lattice, own - own[0], places[own[0] : own[-1]], mix(keys[start + first : start + last]), samples)
+                    yield _result(ids, texts, vocabulary.first_byte)
+                    first = last
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, _OUT).withColumnRenamed("id", id_col)
