@@ -39,9 +39,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces into sequences of 2048 tokens."""
-    pieces = packing.cut_documents(docs, tokenizer_path())
-    return packing.pack(write_and_read(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
+    """Tokenise the documents and place their pieces, with the token ids, into sequences of 2048 tokens."""
+    return packing.pack(write_and_read(packing.cut_documents(docs, tokenizer_path()), "pieces"))
 
 
 STAGES = [

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructType
 from mirrorflow.llm.tokens import word_tokenizer
 
 SHARD_TOKENS = 32_000_000
+OUTPUT_ROWS = 2_000
 
 
 def cut_documents(
@@ -133,9 +134,11 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
             lengths = table["length"].to_numpy()
             order = np.argsort(-lengths, kind="stable")
             placed, offsets = best_fit(lengths[order].tolist(), window)
-            table = table.take(pa.array(order))
-            table = table.append_column("sequence_id", pa.array(np.array(placed, np.int64) + (s << 32)))
-            yield from table.append_column("offset", pa.array(offsets, pa.int64())).to_batches(10_000)
-
-    shard = F.pmod(F.xxhash64("length", *[c for c in names if c in ("doc_id", "start")]), F.lit(shards))
-    return pieces.withColumn("_shard", shard).repartition(int(shards), "_shard").mapInArrow(run, schema)
+            sequences, offsets = np.array(placed, np.int64) + (s << 32), np.array(offsets, np.int64)
+            for k in range(0, len(order), OUTPUT_ROWS):  # by parts, so that token ids are not held twice
+                part = table.take(pa.array(order[k : k + OUTPUT_ROWS]))
+                part = part.append_column("sequence_id", pa.array(sequences[k : k + OUTPUT_ROWS]))
+                yield from part.append_column("offset", pa.array(offsets[k : k + OUTPUT_ROWS])).to_batches()
+
+    shard = F.pmod(F.xxhash64("length", *[c for c in names if c in ("doc_id", "start")]), F.lit(shards)).cast("int")
+    return pieces.withColumn("_shard", shard).repartitionById(int(shards), F.col("_shard")).mapInArrow(run, schema)

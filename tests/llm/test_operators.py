@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from mirrorflow.llm import embeddings, exact_dedup, jaccard, language, licenses, packing, personal_data, segmentation
 from mirrorflow.llm import token_counts, toxicity
 from mirrorflow.session import new_work_dir
@@ -162,6 +163,16 @@ def test_packing_keeps_every_token_once(spark, docs, texts, empty):
     assert packing.pack(packing.cut_documents(empty, path)).count() == 0
 
 
+def test_pipeline_ends_with_the_token_ids(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id != 1"), "").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i in set(texts) - {1}:
+        ids = b"".join(r.ids for r in sorted((r for r in packed if r.doc_id == i), key=lambda r: r.start))
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 1]
+
+
 def test_best_fit_takes_the_tightest_window():
     assert packing.best_fit([7, 6, 4, 3, 2], 10) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0])
 
