@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from importlib.resources import files as package_files
 
 import numpy as np
 import pytest
@@ -200,6 +201,79 @@ def test_licences_pass_down_to_unlicensed_files(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+MIT_FILE = """MIT License
+
+Copyright (c) 2019 The authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+BSD_FILE = """Copyright (c) 2019, The authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.
+"""
+GNU_HEADER = """/*
+ * Frob is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU %sGeneral Public License as published by
+ * the Free Software Foundation, either version %s of the License, or
+ * (at your option) any later version.
+ *
+ * Frob is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */
+int main(void) { return 0; }
+"""
+
+
+def test_licences_of_whole_files_and_wrapped_headers(spark):
+    rows = [
+        ("m/LICENSE", MIT_FILE, "MIT"), ("m/x.py", "code", "MIT"), ("b/LICENSE.txt", BSD_FILE, "BSD-2-Clause"), ("b/c/x.py", None, "BSD-2-Clause"),
+        ("g3.c", GNU_HEADER % ("", "3"), "GPL-3.0"), ("g2.c", GNU_HEADER % ("", "2"), "GPL-2.0"), ("l.c", GNU_HEADER % ("Lesser ", "2.1"), "LGPL-2.1"),
+        ("a.c", GNU_HEADER % ("Affero ", "3"), "AGPL-3.0"), ("m.py", "".join(f"# {line}\n" for line in MIT_FILE.splitlines()) + "import os\n", "MIT"),
+        ("own/LICENSE", "Copyright 2019 The authors. You may not copy or change this program without our written consent.", None),
+    ]
+    full = package_files("mirrorflow.llm").joinpath("license_texts")
+    rows += [(f"full/{f.name}/COPYING", f.read_text("utf-8"), f.name.removesuffix(".txt")) for f in full.iterdir()]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string, want string")).collect()
+    assert {r.path: r.license for r in found} == {path: want for path, _, want in rows}
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts_across_blocks(spark, tmp_path, block):
     files = {"a": [5, 5, 0, 0, 7, 7, 7, 7, 7, 7, 7, 0, 3], "b": [0], "c": [9, 9], "d": []}
