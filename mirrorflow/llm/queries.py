@@ -94,9 +94,9 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled subword segmentations of every document, as lengths and checksums."""
+    """Two sampled subword segmentations of every document, as lengths and checksums, decoded again to compare."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
     found = segmentation.sample_segmentations(documents(spark, folder), model)
     return found.select(
-        "doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob", "log_inclusion"
+        "doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob", "log_inclusion", "restored"
     )

@@ -7,6 +7,10 @@ log-probability of its best member, and the region with the largest value is
 followed next. Following a region fixes its next segmentation and splits the
 rest of it into smaller regions, one for each position where a path can branch.
 
+White space is part of the lattice, as the model encodes it: a text starts with a
+blank mark, blanks are marks, and line breaks and tabs are bytes. So decoding
+returns the exact text.
+
 Piece probabilities follow Zipf's law over the vocabulary's merge ranks. All
 random numbers derive from the row's id, so a row gets the same samples on
 every run and in every partition.
@@ -45,7 +49,11 @@ class Vocabulary:
         self.prefixes: dict[int, np.ndarray] = {}
         found: dict[int, list] = {}
         prefixes: dict[int, set] = {}
+        surfaces = []
+        self.breaks = np.zeros(256, bool)  # breaks that no piece holds
+        self.breaks[[ord(c) for c in "\t\n" if not any(c in model.id_to_piece(i) for i in range(len(model)))]] = True
         for i in range(len(model)):
+            surfaces.append(_surface(model, i))
             if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i):
                 continue
             h = 0
@@ -59,6 +67,50 @@ class Vocabulary:
             self.pieces[n] = tuple(np.array([r[k] for r in rows], t) for k, t in enumerate((np.uint64, np.int64, np.float64)))
         self.prefixes = {n: Hashes(np.array(sorted(hs), np.uint64)) for n, hs in prefixes.items()}
         self.pieces = {n: (Hashes(p[0]), *p[1:]) for n, p in self.pieces.items()}
+        heads = [s if model.is_byte(i) else s.removeprefix(b" ") for i, s in enumerate(surfaces)]
+        self.surfaces = pa.array(surfaces + heads, pa.large_binary())
+
+    def units(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """(rows, units): row i is units[rows[i]:rows[i + 1]], each a run of blanks or a break with what follows it.
+
+        No piece reaches over the start of a unit. Takes a large_string array without nulls.
+        """
+        blank, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+        texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(blank, texts, none))
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        size = int(offsets[-1] - offsets[0])
+        if size == 0:
+            return np.zeros(len(texts) + 1, np.int64), pa.array([], pa.large_string())
+        data = np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0]))
+        offsets = offsets - offsets[0]
+        begins = data == 0x20
+        begins[1:] &= data[:-1] != 0x20
+        begins |= self.breaks[data]
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(begins)
+        units = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.r_[starts, size]), pa.py_buffer(data))
+        return np.searchsorted(starts, offsets), units
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids; null lists give empty texts."""
+        bounds = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0), np.int64))]
+        flat = np.array(ids.flatten(), np.int64)
+        flat[bounds[:-1][np.diff(bounds) > 0]] += len(self.surfaces) // 2  # the mark at a text's start is not part of it
+        parts = self.surfaces.take(pa.array(flat))
+        ends = np.frombuffer(parts.buffers()[1], np.int64)[bounds] if len(flat) else bounds
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), parts.buffers()[2]])
+        try:
+            return texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # ids that no text has, such as half a character
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.large_string())
+
+
+def _surface(model, i: int) -> bytes:
+    if model.is_byte(i):
+        return bytes([int(model.id_to_piece(i)[3:5], 16)])
+    if model.is_control(i):
+        return b""
+    return " \u2047 ".encode() if model.is_unknown(i) else model.id_to_piece(i).replace(MARK, " ").encode()
 
 
 class Hashes:
@@ -82,11 +134,13 @@ class Hashes:
 
 
 class Lattice:
-    """Edges of all distinct words of a text slice; a word's nodes are its characters and its end."""
+    """Edges of all distinct units (words) of a text slice; a word's nodes are its characters and its end."""
 
     def __init__(self, vocabulary: Vocabulary, forms: list[str]):
-        points = np.frombuffer("".join(MARK + w + "\0" for w in forms).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        sizes = np.fromiter(map(len, forms), np.int64, len(forms)) + 2
+        raw = np.frombuffer("".join(w + "\0" for w in forms).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        # blanks are marks; a mark that the text itself has matches no piece, so it stays apart from them as bytes
+        points = np.where(raw == 0x20, np.uint64(ord(MARK)), np.where(raw == ord(MARK), np.uint64(0x110000), raw))
+        sizes = np.fromiter(map(len, forms), np.int64, len(forms)) + 1
         ends = np.cumsum(sizes) - 1
         end_of = np.repeat(ends, sizes)
         self.starts = np.r_[0, ends[:-1] + 1] if len(forms) else np.zeros(0, np.int64)
@@ -108,8 +162,8 @@ class Lattice:
             go = vocabulary.prefixes[n].find(codes)[0]
             at, left, codes = at[go], left[go], codes[go]
         bare = np.flatnonzero(inside & ~covered)  # characters without a piece of their own fall back to bytes
-        size = 1 + (points[bare] > 0x7F) + (points[bare] > 0x7FF) + (points[bare] > 0xFFFF)
-        source.append(bare), target.append(bare + 1), piece.append(-1 - points[bare].astype(np.int64)), score.append(BYTE_LOG_PROB * size)
+        size = 1 + (raw[bare] > 0x7F) + (raw[bare] > 0x7FF) + (raw[bare] > 0xFFFF)
+        source.append(bare), target.append(bare + 1), piece.append(-1 - raw[bare].astype(np.int64)), score.append(BYTE_LOG_PROB * size)
         source, target, piece, score = (np.concatenate(x) for x in (source, target, piece, score))
         self.target = target
         mass = self._masses(source, score, end_of)
@@ -260,7 +314,7 @@ def _sample(lattice: Lattice, rows: np.ndarray, forms: np.ndarray, keys: np.ndar
     return texts
 
 
-def _result(ids: pa.Array, texts: list[_Text], first_byte: int) -> pa.RecordBatch:
+def _result(ids: pa.Array, documents: pa.Array, texts: list[_Text], vocabulary: Vocabulary) -> pa.RecordBatch:
     row, sample, pieces, log_prob, log_inclusion = [], [], [], [], []
     for i, text in enumerate(texts):
         limit = text.best()[0]
@@ -268,27 +322,27 @@ def _result(ids: pa.Array, texts: list[_Text], first_byte: int) -> pa.RecordBatc
             gap = float(before[-1]) - limit
             row.append(i)
             sample.append(s)
-            pieces.append(np.asarray(text.lattice.ids(edges, first_byte), np.int32))
+            pieces.append(np.asarray(text.lattice.ids(edges, vocabulary.first_byte), np.int32))
             log_prob.append(float(before[-1]))
             log_inclusion.append(0.0 if gap > 30 else gap if gap < -30 else float(np.log(-np.expm1(-np.exp(gap)))))
-    columns = [ids.take(pa.array(row, pa.int64())), pa.array(sample, pa.int32()), pa.array(pieces, pa.list_(pa.int32()))]
-    columns += [pa.array(log_prob, pa.float64()), pa.array(log_inclusion, pa.float64())]
-    return pa.RecordBatch.from_arrays(columns, ["id", "sample", "ids", "log_prob", "log_inclusion"])
+    rows, segmented = pa.array(row, pa.int64()), pa.array(pieces, pa.list_(pa.int32()))
+    columns = [ids.take(rows), pa.array(sample, pa.int32()), segmented, pa.array(log_prob, pa.float64())]
+    columns += [pa.array(log_inclusion, pa.float64()), pc.equal(vocabulary.decode(segmented), documents.take(rows))]
+    return pa.RecordBatch.from_arrays(columns, ["id", "sample", "ids", "log_prob", "log_inclusion", "restored"])
 
 
-_OUT = "id long, sample int, ids array<int>, log_prob double, log_inclusion double"
+_OUT = "id long, sample int, ids array<int>, log_prob double, log_inclusion double, restored boolean"
 
 
 def sample_segmentations(
     docs: DataFrame, model_path: str, samples: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Up to `samples` different segmentations of every whole text: the id, sample, ids, log_prob, log_inclusion.
+    """Up to `samples` different segmentations of every whole text: the id, sample, ids, log_prob, log_inclusion, restored.
 
-    Words are runs of anything but ASCII white space; each starts with the
-    blank mark. log_prob is the segmentation's probability among all of its text;
+    `restored` tells whether the ids decode to exactly the text. log_prob is the segmentation's probability among all of its text;
     log_inclusion the probability that it is drawn, given the best value left
     undrawn. A text with fewer segmentations gets all of them, with inclusion 1.
-    Null, empty and blank texts have the one empty segmentation. Rows that
+    Null and empty texts have the one empty segmentation. Rows that
     repeat an id and text get the same samples. Other columns are ignored.
     """
 
@@ -297,12 +351,8 @@ def sample_segmentations(
         for batch in batches:
             keys = np.asarray(batch["id"].fill_null(-1), np.int64).view(np.uint64)
             for start, part in text_slices(batch["text"], LATTICE_BYTES):
-                words = pc.ascii_split_whitespace(part)
-                flat = words.flatten()
-                full = np.asarray(pc.not_equal(flat, ""), bool)
-                offsets = np.asarray(words.offsets, np.int64) - words.offsets[0].as_py()
-                rows = np.r_[0, np.cumsum(full)][offsets]
-                coded = flat.filter(pa.array(full)).dictionary_encode()
+                rows, units = vocabulary.units(part)
+                coded = units.dictionary_encode()
                 lattice = Lattice(vocabulary, coded.dictionary.to_pylist())
                 places = np.asarray(coded.indices, np.int64)
                 first = 0
@@ -311,7 +361,7 @@ def sample_segmentations(
                     own = rows[first : last + 1]
                     ids = batch["id"].slice(start + first, last - first)
                     texts = _sample(lattice, own - own[0], places[own[0] : own[-1]], mix(keys[start + first : start + last]), samples)
-                    yield _result(ids, texts, vocabulary.first_byte)
+                    yield _result(ids, part.slice(first, last - first), texts, vocabulary)
                     first = last
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -319,14 +369,14 @@ def sample_segmentations(
 
 
 def decode_segmentations(segmented: DataFrame, model_path: str) -> DataFrame:
-    """`segmented` with a column `text`: its `ids` decoded, words joined by single blanks."""
+    """`segmented` with a column `text`: its `ids` decoded."""
 
     def run(batches):
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        vocabulary = _vocabulary(model_path)
         for batch in batches:
-            texts = model.decode([ids or [] for ids in batch["ids"].to_pylist()]) if len(batch) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                texts = vocabulary.decode(part["ids"]).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "text"])
 
     return segmented.mapInArrow(run, StructType([*segmented.schema.fields]).add("text", "string"))

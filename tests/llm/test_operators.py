@@ -181,13 +181,27 @@ def test_best_fit_takes_the_tightest_window():
 def test_segmentations_differ_and_decode(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = segmentation.decode_segmentations(segmentation.sample_segmentations(docs, path, 3), path).collect()
+    fewer = {2: 2, 5: 1, 6: 1, 7: 2}  # after a tab, "W12" has one way; at the start, "W" and two blanks have two
     for i, t in texts.items():
         own = [r for r in rows if r.doc_id == i]
-        assert {r.text for r in own} == {" ".join((t or "").split())}
-        assert len({tuple(r.ids) for r in own}) == len({r.sample for r in own}) == (3 if (t or "").split() else 1)
+        assert {r.text for r in own} == {t or ""} and all(r.restored for r in own)
+        assert len({tuple(r.ids) for r in own}) == len({r.sample for r in own}) == fewer.get(i, 3)
     assert segmentation.sample_segmentations(empty, path).count() == 0
 
 
+def test_segmentations_keep_white_space_and_marks(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    r = random.Random(5)
+    texts = ["def f(x):\n\tif x:\n\t\treturn  1\r\n\n", "  a ", "\n", *("".join(r.choices("ab  \n\t\r▁\0é日😀\u00a0", k=12)) for _ in range(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = segmentation.decode_segmentations(segmentation.sample_segmentations(docs, path, 2), path).collect()
+    model = SentencePieceProcessor(model_file=path)
+    assert {x.doc_id for x in rows} == set(range(len(texts)))
+    assert all(x.restored and x.text == texts[x.doc_id] == model.decode(x.ids) for x in rows)
+
+
 def test_licences_pass_down_to_unlicensed_files(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/c/COPYING", "Licensed under CC BY-NC 4.0."),
