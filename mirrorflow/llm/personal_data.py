@@ -2,8 +2,9 @@
 
 Strict patterns give the base spans: emails, IPv4 addresses, card numbers that
 pass the Luhn check and international phone numbers. Looser candidates (other
-digit groups, first name with surname) need more than a pattern. Three labelers
-vote on every span, base ones included: its form, a gazetteer and its context.
+digit groups, pairs of capitalised words) need more than a pattern. Three labelers
+vote for or against every span, base ones included, or abstain: its form, a
+gazetteer and its context.
 Expectation-maximisation over the corpus-wide vote counts estimates how
 reliable each labeler is, without any labelled text. Its posteriors then train
 a logistic classifier over the span's features, which decides on the loose
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import itertools
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,14 +36,33 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![\w-])")
 
-# Common first names of the four languages the contexts below cover.
-FIRST_NAMES = (
-    "Alice Andreas Anna Antonio Carlos Carmen Catherine Charles Christine Claire David Elena Elizabeth Emma Francisco "
-    "Hans Isabel James Jean Jennifer John Jose Juan Julia Klaus Laura Linda Lucia Luis Maria Marie Martin Mary Michael "
-    "Michel Miguel Nicolas Patricia Paul Peter Petra Philippe Pierre Robert Sabine Sarah Sophie Stefan Susan Thomas "
-    "Ursula William Wolfgang"
-).split()
-_NAME = re.compile(r"\b(?:" + "|".join(FIRST_NAMES) + r")\x20[A-Z][a-z]+\b")
+# Common first names of the four languages the contexts below cover, without accents.
+FIRST_NAMES = frozenset(
+    "Alexander Alice Amelie Ana Andrea Andreas Andrew Anna Anne Anthony Antoine Antonio Barbara Brian Camille Carlos Carmen "
+    "Catherine Charles Christian Christine Claire Claudia Daniel David Diego Dieter Elena Elizabeth Emily Emma Fernando "
+    "Francisco Francois Frank George Hans Heinrich Helga Ines Isabel Jacques James Javier Jean Jennifer Jessica Johannes "
+    "John Jorge Jose Joseph Juan Julia Julien Jurgen Karen Karl Kevin Klaus Laura Linda Lisa Louis Lucia Luis Manuel Marc "
+    "Maria Marie Mark Markus Martin Mary Matthew Michael Michel Miguel Monica Monika Nancy Nicolas Pablo Patricia Paul Pedro "
+    "Peter Petra Philippe Pierre Rafael Richard Robert Sabine Sandra Sarah Sofia Sophie Stefan Stephen Steven Susan Thomas "
+    "Ursula Werner William Wolfgang".split()
+)
+# Capitalised words that are not part of a name: titles, sentence openings, dates, places and institutions.
+NOT_NAMES = frozenset(
+    "Mr Mrs Ms Dr Prof Herr Herrn Frau Monsieur Madame Mme Senor Senora Don Dona Dear Hello Liebe Lieber Cher Chere Querido "
+    "Querida Contact Call Mail Name The This That These Those And But For From With When Where What Who Our Your His Her "
+    "Their Its Der Die Das Und Ein Eine Les Des Une Est Los Las Una Del Que Por Para Monday Tuesday Wednesday Thursday Friday "
+    "Saturday Sunday January February March April June July August September October November December New North South East "
+    "West United States Kingdom San Santa Saint City Street Road Avenue University College School Institute Company License "
+    "Public General Creative Commons Foundation Bank River Lake Park House".split()
+)
+_UPPER = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Lu")
+_WORD = rf"[{_UPPER}](?:['’][{_UPPER}])?[^\W\d_]+(?:-[{_UPPER}][^\W\d_]+)*"
+_NAMES = re.compile(rf"(?<!\w){_WORD}(?:\x20{_WORD})+(?!\w)")
+_SURNAME = re.compile(r"(?:son|sen|mann|ller|dez|nez|guez|cia|ski|sky|eau|stein|ova)$")
+NAME_CUE = re.compile(
+    r"(?i)\b(?:mr|mrs|ms|dr|prof|herrn?|frau|monsieur|madame|mme|señora?|don|doña|dear|liebe|lieber|cher|chère|querid[oa]|"
+    r"name|name is|contact|call|signed|author|ich heiße|je m'appelle|me llamo)[.:,]?\s*$"
+)
 # Words before a span that speak for or against personal data.
 CUES_FOR = re.compile(
     r"(?i)\b(?:e-?mail|mail|contact|call|phone|tel|fax|mobile|card|visa|pay|kontakt|telefon|karte|appelez|carte|"
@@ -89,14 +111,49 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _plain(word: str) -> str:
+    """The word without accents."""
+    return word if word.isascii() else "".join(c for c in unicodedata.normalize("NFD", word) if not unicodedata.combining(c))
+
+
+def _listed(word: str) -> bool:
+    return word.partition("-")[0] in FIRST_NAMES
+
+
+def _names(text: str) -> Iterator[tuple[int, int]]:
+    """All pairs of capitalised words; in a longer row, a listed first name begins a pair and titles begin none."""
+    for m in _NAMES.finditer(text):
+        words = [(w.start() + m.start(), w.end() + m.start(), _plain(w[0])) for w in re.finditer(r"[^\x20]+", m[0])]
+        k = 0
+        while k + 1 < len(words):
+            if words[k][2] in NOT_NAMES or (k + 2 < len(words) and _listed(words[k + 1][2]) and not _listed(words[k][2])):
+                k += 1
+            else:
+                yield words[k][0], words[k + 1][1]
+                k += 2
+
+
+def _name_votes(text: str, start: int, end: int) -> str:
+    first, last = map(_plain, text[start:end].split(" "))
+    odd = first == last or min(len(first), len(last)) < 3 or last.isupper()
+    form = "0" if odd else "1" if _SURNAME.search(last) else "-"
+    listed = "0" if last in NOT_NAMES else "1" if _listed(first) else "-"
+    before = text[max(0, start - CONTEXT) : start]
+    context = "1" if NAME_CUE.search(before) else "0" if CUES_AGAINST.search(before) else "-"
+    return f"name:{form}{listed}{context}"
+
+
 def _loose_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    # most capitalised pairs are no names; those without any vote for them would drown the other kinds in the estimate
     found = [("number", m.start(), m.end()) for m in _NUMBER.finditer(text)]
-    found += [("name", m.start(), m.end()) for m in _NAME.finditer(text)]
+    found += [("name", a, b) for a, b in _names(text) if "1" in _name_votes(text, a, b)]
     return [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in taken)]
 
 
 def _votes(text: str, kind: str, start: int, end: int) -> str:
     """One character per labeler (form, gazetteer, context): 1 for, 0 against, - abstains."""
+    if kind == "name":
+        return _name_votes(text, start, end)
     span = text[start:end]
     digits = _digits(span)
     form = "1" if kind != "number" or (not span.isdigit() and len(digits) <= 15) else "0"
@@ -106,7 +163,6 @@ def _votes(text: str, kind: str, start: int, end: int) -> str:
         "card": "1" if digits.startswith(CARD_PREFIXES) else "0",
         "phone": "-" if digits.startswith("0") else "1",
         "number": "1" if digits.startswith("0") else "-",
-        "name": "1",
     }[kind]
     before = text[max(0, start - CONTEXT) : start]
     context = "0" if CUES_AGAINST.search(before) else "1" if CUES_FOR.search(before) else "-"

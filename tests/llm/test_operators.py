@@ -145,6 +145,18 @@ def test_personal_data_spans_and_redaction(docs, empty):
     assert personal_data.redact(empty).count() == 0
 
 
+def test_names_in_four_languages(spark):
+    # names and sentences made up for the test
+    texts = {
+        "We met Kevin Miller today.": ["Kevin Miller"], "Dort wohnt Hans Müller.": ["Hans Müller"], "Ayer vino Juan García.": ["Juan García"],
+        "Bonjour Madame Élodie Lefèvre.": ["Élodie Lefèvre"], "Dear José Núñez, hello": ["José Núñez"],
+        "He left New York for the White House.": [], "The The and Public License": [], "Then Anna-Lena Özdemir spoke": ["Anna-Lena Özdemir"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert {t: [t[s.start : s.end] for s in found[i]] for i, t in enumerate(texts)} == texts
+
+
 def test_packing_keeps_every_token_once(spark, docs, texts, empty):
     from tokenizers import Tokenizer
 
