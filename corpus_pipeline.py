@@ -16,7 +16,7 @@ from mirrorflow.session import new_work_dir, write_and_read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language (null, empty, symbols only)."""
+    """Drop documents without any text in a language (null, empty, symbols only); fill in missing languages."""
     return language.keep_identified(docs, language.train(docs))
 
 

@@ -219,13 +219,22 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text has an identifiable language (not `und`)."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows, with all their columns, whose text has an identifiable language (not `und`).
+
+    A null in `lang_col`, if there is such a column, becomes the predicted language.
+    """
 
     def run(batches):
         for batch in batches:
             for start, part in text_slices(batch[text_col], SLICE):
-                known = _predict(model, part)[0] < len(model.languages)
-                yield batch.slice(start, len(part)).filter(pa.array(known))
+                best = np.asarray(_predict(model, part)[0])
+                rows, at = batch.slice(start, len(part)), batch.schema.get_field_index(lang_col)
+                if at >= 0:
+                    field = batch.schema.field(at)
+                    names = pa.array([*model.languages, None], field.type)
+                    predicted = names.take(pa.array(np.minimum(best, len(model.languages))))
+                    rows = rows.set_column(at, field, pc.coalesce(rows.column(at), predicted))
+                yield rows.filter(pa.array(best < len(model.languages)))
 
     return docs.mapInArrow(run, docs.schema)

@@ -120,6 +120,8 @@ def test_language_spans_switch_with_the_text(spark, docs, empty):
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert {5, 6, 7, 11}.isdisjoint({r.doc_id for r in kept.collect()}) and kept.count() == docs.count() - 4
+    unnamed = spark.createDataFrame([(1, german * 9, None), (2, english * 9, None), (3, german * 9, "nl"), (4, "!", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in language.keep_identified(unnamed, model).collect()} == {1: "de", 2: "en", 3: "nl"}
     assert language.identify(empty, language.train(empty)).count() == 0
 
 
