@@ -10,11 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorflow.llm import embeddings, exact_dedup, jaccard, language, packing, personal_data, segmentation, toxicity
+from mirrorflow.llm import embeddings, exact_dedup, jaccard, language, packing, personal_data, segmentation, token_files
+from mirrorflow.llm import toxicity
 from mirrorflow.session import new_work_dir, write_and_read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+BYTE_FILE = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +102,10 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob", "log_inclusion", "restored"
     )
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all texts as compact token files and read them back: each document's place, length and checksum."""
+    out = new_work_dir(spark, "token_files")
+    token_files.write_token_files(documents(spark, folder), out, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_FILE))
+    return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
