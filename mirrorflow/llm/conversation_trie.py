@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorflow.llm.list_ranking import SHORT, STEP, sums_to_end
-from mirrorflow.llm.turns import BLOCK_BITS, digest_groups, number_turns, running
+from mirrorflow.llm.turns import BLOCK_BITS, EMPTY_SHA256, digest_groups, number_turns, running
 from mirrorflow.session import write_and_read
 
 CHILD_GROUPS = 1024  # a node's children are linked up in so many groups
-EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
@@ -48,15 +47,15 @@ def _tour(tree: DataFrame) -> DataFrame:
     linked = (
         tree.join(below, "node", "left").join(siblings, "node", "left").join(across, "node", "left")
         .select("node", "parent", "child", F.coalesce("n_children", F.lit(0)).alias("n_children"), F.coalesce("sibling", "onward").alias("sibling"), "saved")
-    )
+    )
     enter = F.struct(
         (F.col("node") * 2).alias("id"), F.coalesce(F.col("child") * 2, F.col("node") * 2 + 1).alias("next"),
         F.col("child").isNull().cast("long").alias("leaves"), F.col("saved"),
-    )
+    )
     leave = F.struct(
         (F.col("node") * 2 + 1).alias("id"), F.coalesce(F.col("sibling") * 2, F.col("parent") * 2 + 1).alias("next"),
         F.lit(0).cast("long").alias("leaves"), F.lit(0).cast("long").alias("saved"),
-    )
+    )
     return linked.select("n_children", F.explode(F.array(enter, leave)).alias("arc")).select("n_children", "arc.*")
 
 
@@ -85,7 +84,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, step:
         prefixes.select("conv_id", F.struct("depth", "a", "b").alias("last"))
         .unionByName(known.distinct().select("conv_id", F.struct(zero.alias("depth"), zero.alias("a"), zero.alias("b")).alias("last")))
         .groupBy("conv_id").agg(F.max("last").alias("last")).select("conv_id", "last.*")
-    )
+    )
     ends = write_and_read(ends, "conversation_ends")
     root = ends.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
     root = root.select(zero.alias("depth"), zero.alias("a"), zero.alias("b"), "conv_id", "n_convs", zero.alias("up_a"), zero.alias("up_b"), zero.alias("bytes"))
@@ -108,4 +107,4 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, step:
         .join(subtree, "node")
         .join(digests, ["depth", "a", "b"], "left")
         .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256"))
-    )
+    )

@@ -30,7 +30,7 @@ SCRIPT_RANGES = [
     (0x0700, 0), (0x0900, 7), (0x0980, 0), (0x0E00, 8), (0x0E80, 0), (0x10A0, 9), (0x1100, 10), (0x1200, 0),
     (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 11), (0x3100, 0), (0x3400, 12), (0xA000, 0), (0xAC00, 10),
     (0xD7B0, 0), (0xF900, 12), (0xFB00, 0), (0x20000, 12), (0x30000, 0),
-]
+]
 _RANGE_STARTS = np.array([a for a, _ in SCRIPT_RANGES])
 _RANGE_SCRIPTS = np.array([b for _, b in SCRIPT_RANGES])
 SCRIPTS = 13

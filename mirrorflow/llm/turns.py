@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 10  # a block holds the turns whose numbers differ in their last ten bits only
 NO_TURN = -(1 << 62)  # block of the rows without a turn, before all others
+EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
 
 def running(

@@ -31,7 +31,7 @@ def brute_force(rows, extra=()):
             min(members[node[:-1]]) if node else None, len(own), sum(len(n) == len(node) + 1 for n in below),
             sum(n not in parents for n in below), sum((len(members[n]) - 1) * len(n[-1][1].encode()) for n in below if n),
             hashlib.sha256(",".join(map(str, ended)).encode()).hexdigest(),
-        )
+        )
     return out
 
 

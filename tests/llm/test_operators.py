@@ -34,7 +34,7 @@ def texts():
         1: " ".join(base), 2: "\t".join(base).upper(), 3: " ".join(near), 4: " ".join(far), 5: None, 6: "", 7: " \n ",
         8: "one two", 9: "one  two", 10: "one two three", 11: "!!! 123 ???", 12: " ".join(words(30_000, 3)),
         13: "Mail bob@example.com, call +49 (30) 123-4567 or 10.0.0.1; card 4111 1111 1111 1111.", 14: "x" * 50_000,
-    }
+    }
 
 
 @pytest.fixture(scope="module")
@@ -220,12 +220,12 @@ def test_licences_pass_down_to_unlicensed_files(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/c/COPYING", "Licensed under CC BY-NC 4.0."),
         ("a/b/c/d/y.py", None), ("a/z.py", "# Licensed under the Apache License, Version 2.0"), ("q.py", ""), (None, "text"),
-    ]
+    ]
     found = {r.path: (r.license, r.license_dir) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {
         "a/LICENSE": ("MIT", None), "a/b/x.py": ("MIT", "a"), "a/b/c/COPYING": ("CC-BY-NC-4.0", None),
         "a/b/c/d/y.py": ("CC-BY-NC-4.0", "a/b/c"), "a/z.py": ("Apache-2.0", None), "q.py": (None, None), None: (None, None),
-    }
+    }
     assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
@@ -312,7 +312,7 @@ def test_token_counts_across_blocks(spark, tmp_path, block):
     assert found == {
         ("a", 0): (0, 2, True), ("a", 1): (3, 0, True), ("a", 2): (4, 7, True), ("a", 3): (12, 1, False),
         ("b", 0): (0, 0, True), ("c", 0): (0, 2, False),
-    }
+    }
 
 
 def test_similar_vectors_equal_all_pairs(spark):

@@ -13,7 +13,7 @@ from mirrorflow.llm import byte_tokens, token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SIGNS = [" ", " ", "  ", "\n", "\t", "\r\n", "a", "Be", "é", "ß", "×", "9", "12", ",", ".", "'", "'s", "'ll", "!", "😀", "日本",
-         " ", "\x85", "\x1c", "<|endoftext|>", "-", "½", "̈", "\0"]
+         " ", "\x85", "\x1c", "<|endoftext|>", "-", "½", "̈", "\0"]
 
 
 def plain_ids(texts):
