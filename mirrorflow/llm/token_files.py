@@ -131,7 +131,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # one row per file, so this window stays small
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.mapInArrow(sizes, "path string, n long").select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    # a given number of partitions keeps Spark from merging them, as file names are small but files are not
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _rows(doc_ids, counts, starts, ends, ids) -> Iterator[pa.RecordBatch]:
