@@ -16,7 +16,7 @@ broadcast (file statistics and adaptive execution), never forced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorflow.functions.values import rounded_line_amount, unit_price
@@ -62,14 +62,14 @@ def english_texts(lookup: DataFrame, code: str, text: str) -> DataFrame:
     return lookup.where(F.col("SPRAS") == LOOKUP_LANGUAGE).select(code, text)
 
 
+def is_delivery() -> Column:
+    """Whether a history row counts as a delivery; negative quantities do, unknown ones do not."""
+    return (F.col("BEWTP") == DELIVERY_BEWTP) & (F.col("VGABE") == DELIVERY_VGABE) & (F.col("MENGE") != 0)
+
+
 def qualifying_deliveries(ekbe: DataFrame) -> DataFrame:
-    """History rows that count as deliveries; negative quantities qualify."""
-    return ekbe.where(
-        (F.col("BEWTP") == DELIVERY_BEWTP)
-        & (F.col("VGABE") == DELIVERY_VGABE)
-        & F.col("MENGE").isNotNull()
-        & (F.col("MENGE") != 0)
-    )
+    """History rows that count as deliveries."""
+    return ekbe.where(is_delivery())
 
 
 def golden_rows(

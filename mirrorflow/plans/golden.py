@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from mirrorflow.functions.decode import accepted_changes, snapshot_order
 from mirrorflow.operators.golden import GOLDEN_COLUMNS, GOLDEN_KEY, golden_rows
 from mirrorflow.operators.refresh import (
+    OrderStates,
+    golden_by_period,
+    golden_changes,
+    golden_history,
     merge_by_key,
-    rank_windows,
+    order_states,
     replace_orders,
-    state_points,
     window_start,
     windowed_upsert,
 )
+from mirrorflow.operators.refresh_log import refresh_sizes
 from mirrorflow.plans.activity import accepted_deliveries, changed_orders_per_window
 from mirrorflow.plans.context import FeedContext
 from mirrorflow.session import write_and_read
@@ -147,41 +151,50 @@ def stale_golden_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(*GOLDEN_KEY, status.alias("status")).where(F.col("status").isNotNull())
 
 
-def refresh_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 15-second window: accepted deliveries, changed orders and golden rows produced.
+def _states(ctx: FeedContext) -> OrderStates:
+    """The states of every order that the feed changes."""
+    return order_states(*_batch_inputs(ctx), REFRESH_SECONDS)
 
-    The golden rows of a window are those of its changed orders over the mirrors
-    at the window's end, which is exactly the work of that window's refresh; the
-    state of each changed order is expanded to the windows it changed in.
-    """
+
+def refresh_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 15-second window: accepted deliveries, changed orders and golden rows produced."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    base, changes = _batch_inputs(ctx)
-    ranks = rank_windows(changes, REFRESH_SECONDS)
-    last = ranks.select("EBELN", "m").distinct()
-    at_rank = {}
-    for tag, spec in PURCHASING.items():
-        pts = state_points(base[tag], changes[tag], ranks, list(spec.key), REFRESH_SECONDS).join(last, "EBELN")
-        upto = F.least(F.col("r_next"), F.col("m") + 1) - 1
-        at_rank[tag] = pts.where(upto >= F.greatest("r", F.lit(1))).withColumn(
-            "_rank", F.explode(F.sequence(F.greatest("r", F.lit(1)), upto))
-        ).drop("r", "r_next", "m")
-    g = golden_rows(
-        at_rank["EKKO"], at_rank["EKPO"], at_rank["EKET"], at_rank["EKPV"], at_rank["EKBE"],
-        ctx.confirm_texts, ctx.ship_texts, carry=["_rank"],
-    )
-    rows = (
-        g.join(ranks.select(F.col("EBELN").alias("PO_DOC"), F.col("rank").alias("_rank"), "win"), ["PO_DOC", "_rank"])
-        .groupBy("win")
-        .agg(F.count(F.lit(1)).alias("golden_rows"))
-    )
+    produced = refresh_sizes(_states(ctx), ctx.confirm_texts, ctx.ship_texts).groupBy("win").agg(F.sum("golden_rows").alias("golden_rows"))
     acc = accepted_deliveries(ctx).withColumn("win", window_start(F.col("kafka_ts"), REFRESH_SECONDS))
     per_window = acc.groupBy("win").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("EBELN").alias("changed_orders")
     )
-    return per_window.join(rows, "win", "left").select(
+    return per_window.join(produced, "win", "left").select(
         F.col("win").alias("window_start"),
         "deliveries",
         "changed_orders",
         F.coalesce("golden_rows", F.lit(0)).cast("bigint").alias("golden_rows"),
     )
 
+
+def golden_refresh_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The golden table as upsert refreshes every 15 seconds had left it at the end of each day.
+
+    ``batches`` counts the windows with deliveries so far. The mirrors are written
+    first; one pass over the feed then gives every day's table.
+    """
+    ctx = FeedContext(spark, data_dir, materialize=True)
+    for tag in PURCHASING:
+        ctx.stored_mirror(tag)
+    day = F.to_date("win")
+    history = golden_history(_states(ctx), ctx.confirm_texts, ctx.ship_texts, day)
+    windows = ctx.decoded.select(window_start(F.col("kafka_ts"), REFRESH_SECONDS).alias("win")).distinct()
+    per_day = windows.groupBy(day.alias("day")).count().orderBy("day").collect()  # one row per day
+    days = spark.createDataFrame(
+        [(r.day, sum(p["count"] for p in per_day[: k + 1])) for k, r in enumerate(per_day)], "day date, batches bigint"
+    )
+    tables = golden_by_period(ctx.snapshot_golden(), history, [r.day for r in per_day])
+    return write_and_read(tables.withColumnRenamed("period", "day").join(days, "day").select("day", "batches", *GOLDEN_COLUMNS), "golden_by_day")
+
+
+def publish_golden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows added to and removed from the golden record, written in a folder per day."""
+    ctx = FeedContext(spark, data_dir, materialize=True)
+    changes = golden_changes(_states(ctx), ctx.confirm_texts, ctx.ship_texts, F.to_date("win"))
+    published = write_and_read(changes.withColumnRenamed("period", "day"), "golden_changes", "day")
+    return published.select(F.col("day").cast("date").alias("day"), "op", *GOLDEN_COLUMNS)

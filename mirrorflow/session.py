@@ -70,4 +70,6 @@ def write_and_read(df, name: str, *partition_by: str):
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path)
+    # An empty partitioned table has no file to take the schema from.
+    reader = spark.read.schema(df.schema) if partition_by else spark.read
+    return reader.parquet(path)

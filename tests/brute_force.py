@@ -89,8 +89,12 @@ def golden_pandas(m: dict[str, pd.DataFrame], confirm: pd.DataFrame, ship: pd.Da
     return out.astype(object).where(out.notna(), None).drop_duplicates()
 
 
-def replay_windows(snaps, changes, confirm, ship, seconds: int = 15, mode: str = "upsert") -> pd.DataFrame:
-    """The golden table after refreshing every changed order window by window."""
+def replay_windows(snaps, changes, confirm, ship, seconds: int = 15, mode: str = "upsert", watch=None) -> pd.DataFrame:
+    """The golden table after refreshing every changed order window by window.
+
+    ``watch`` is called after each window with its start, the changed orders, the
+    rows computed for them and the golden table.
+    """
     state = {}
     for tag, spec in PURCHASING.items():
         d = {}
@@ -133,6 +137,8 @@ def replay_windows(snaps, changes, confirm, ship, seconds: int = 15, mode: str =
             table = pd.concat([table[[k not in keys for k in kk]], new])
         else:
             table = pd.concat([table[~table["PO_DOC"].isin(changed)], new])
+        if watch:
+            watch(start, changed, new, table)
     return table.reset_index(drop=True)
 
 
