@@ -8,8 +8,8 @@ rows that come out identical count once.
 
 Plan shape: every filter is applied before its join, every input is projected
 to the columns the record uses, and inputs that can repeat a projected row
-(history lines of one delivery, lookup rows under several clients) are made
-distinct before joining, on narrow rows. The two lookups are fixed code tables;
+(history lines of one delivery, rows under several clients) are made distinct
+before joining, on narrow rows. The two lookups are fixed code tables;
 they and the filtered header table are left to the planner's size-checked
 broadcast (file statistics and adaptive execution), never forced.
 """
@@ -72,6 +72,13 @@ def qualifying_deliveries(ekbe: DataFrame) -> DataFrame:
     return ekbe.where(is_delivery())
 
 
+def _different(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct rows of a table with few rows a key, shuffled by ``key`` alone, as a join on it needs."""
+    rest = [c for c in rows.columns if c not in key]
+    sets = rows.groupBy(*key).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+    return sets.select(*key, F.explode("_rows").alias("_row")).select(*key, "_row.*")
+
+
 def golden_rows(
     ekko: DataFrame,
     ekpo: DataFrame,
@@ -81,50 +88,41 @@ def golden_rows(
     confirm_texts: DataFrame,
     ship_texts: DataFrame,
     orders: DataFrame | None = None,
-    carry: list[str] | None = None,
 ) -> DataFrame:
     """Golden rows over current mirrors, optionally for a set of orders only.
 
     ``orders`` is a DataFrame of EBELN values; it is semi-joined to every mirror
     before the join, because a semi-join is pushed into one join side only.
-    ``carry`` names extra columns present on every mirror input with the same
-    value for one order state (such as a refresh window) that become part of the
-    join keys and of the output.
+
+    Headers join the items while these are still one narrow row each. All that
+    multiplies rows joins by order and item, so an order with very many schedule
+    lines and deliveries spreads over as many tasks as it has items.
     """
-    carry = list(carry or [])
-    item = restrict_to_orders(ekpo, orders).select(
-        "EBELN", "EBELP", "LOEKZ", "AEDAT", "MATNR", "WERKS", "LGORT", "MENGE", "MEINS", "BPRME",
-        "NETPR", "ELIKZ", "PSTYP", "EVERS", "BSTAE", "EGLKZ", "KZTLF", *carry,
-    )
-    sched = restrict_to_orders(eket, orders).select(
-        "EBELN", "EBELP", "ETENR", "EINDT",
-        F.col("MENGE").alias("S_MENGE"), "WEMNG", "UZEIT", *carry,
-    )
+    item = restrict_to_orders(ekpo, orders).select(*GOLDEN_INPUTS["EKPO"])
     header = transfer_headers(restrict_to_orders(ekko, orders)).select(
         "EBELN", "BSART", F.col("LOEKZ").alias("H_LOEKZ"), F.col("AEDAT").alias("H_AEDAT"),
-        "ERNAM", "LIFNR", "WAERS", "BEDAT", "RESWK", *carry,
+        "ERNAM", "LIFNR", "WAERS", "BEDAT", "RESWK",
     )
-    deliveries = (
-        qualifying_deliveries(restrict_to_orders(ekbe, orders))
-        .select("EBELN", "EBELP", "BELNR", *carry)
-        .distinct()
+    sched = restrict_to_orders(eket, orders).select(
+        "EBELN", "EBELP", "ETENR", "EINDT", F.col("MENGE").alias("S_MENGE"), "WEMNG", "UZEIT",
     )
-    shipping = restrict_to_orders(ekpv, orders).select("EBELN", "EBELP", "LPRIO", "VSBED", *carry)
+    deliveries = qualifying_deliveries(restrict_to_orders(ekbe, orders)).select("EBELN", "EBELP", "BELNR")
+    shipping = restrict_to_orders(ekpv, orders).select("EBELN", "EBELP", "LPRIO", "VSBED")
     confirm = english_texts(confirm_texts, "BSTAE", "BSBEZ").distinct()
     ship = english_texts(ship_texts, "EVERS", "EVTXT").distinct()
 
-    item_keys = ["EBELN", "EBELP", *carry]
+    # Rows that differ in their client only are the same here. Once the inputs are free of
+    # them, so is the result.
+    key = ["EBELN", "EBELP"]
+    ordered = _different(item.join(header, "EBELN"), *key)
     joined = (
-        sched.join(item, item_keys, "inner")
-        .join(deliveries, item_keys, "inner")
-        .join(header, ["EBELN", *carry], "inner")
-        .join(shipping, item_keys, "left")
+        ordered.join(deliveries.distinct(), key)
+        .join(sched.distinct(), key)
+        .join(_different(shipping, *key), key, "left")
         .join(confirm, "BSTAE", "left")
         .join(ship, "EVERS", "left")
     )
-    out = golden_projection(joined, carry)
-    # Rows are distinct unless two mirror rows of one order differ only in MANDT.
-    return out.distinct()
+    return golden_projection(joined)
 
 
 def golden_projection(joined: DataFrame, carry: list[str] | None = None) -> DataFrame:

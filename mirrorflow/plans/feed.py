@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mirrorflow.functions.decode import DELIVERY_ID, bad_fields
 from mirrorflow.functions.values import duckdb_typed_value_sql, image_field, row_key, typed_value
 from mirrorflow.plans.context import FeedContext
-from mirrorflow.session import new_work_dir
+from mirrorflow.session import new_work_dir, write_and_read
 from mirrorflow.specs import EKPV, PURCHASING, TableSpec
 
 LETTER_FOLDER = "source"  # folder column of the dead-letter table
@@ -129,9 +129,20 @@ def write_dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.sparkSession.read.schema(letters.schema).parquet(path).select(letters.columns)
 
 
+def store_classified(decoded: DataFrame, *extra: str) -> DataFrame:
+    """Write classified deliveries, with the payload of the rejected ones only, and read them back.
+
+    A filter on the outcome then compares a stored column. Over the plan itself it would
+    hold every check of every field once more, which is more code than Spark can compile.
+    """
+    payload = F.when(F.col("status") != "accepted", F.col("value")).alias("value")
+    kept = ["kafka_ts", "tag", "reason", "field", "status", *extra]
+    return write_and_read(decoded.select(*DELIVERY_ID, *kept, payload), "classified")
+
+
 def dead_letter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every delivery that is not accepted, with its reason and raw payload."""
-    return write_dead_letters(FeedContext(spark, data_dir).decoded)
+    return write_dead_letters(store_classified(FeedContext(spark, data_dir).decoded))
 
 
 def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,7 @@ from mirrorflow.functions.values import (
 from mirrorflow.operators.golden import LOOKUP_LANGUAGE, qualifying_deliveries, transfer_headers
 from mirrorflow.operators.mirror import latest_per_key
 from mirrorflow.plans.context import FeedContext
-from mirrorflow.plans.feed import write_dead_letters
-from mirrorflow.session import write_and_read
+from mirrorflow.plans.feed import store_classified, write_dead_letters
 from mirrorflow.specs import EKET, EKPO, PURCHASING
 
 ITEMS_AS_OF = "2026-03-05 12:00:00"  # the arrival instant items_as_of reconstructs
@@ -37,9 +36,7 @@ def _sync(tag: str):
     def sync(spark: SparkSession, data_dir: str) -> DataFrame:
         ctx = FeedContext(spark, data_dir)
         checked = classify(ctx.parsed.where(F.col("tag") == tag), {tag: spec})
-        payload = F.when(F.col("status") != "accepted", F.col("value")).alias("value")
-        kept = ["kafka_ts", "tag", "route", "change_sequence", "data", "reason", "field", "status"]
-        deliveries = write_and_read(checked.select(*DELIVERY_ID, *kept, payload), f"deliveries_{tag}")
+        deliveries = store_classified(checked, "route", "change_sequence", "data")
         write_dead_letters(deliveries)
         return ctx.stored_mirror(tag, deliveries).select(*spec.names)
 
@@ -117,7 +114,7 @@ def item_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-item mirror as it stood at a fixed arrival instant."""
     ctx = FeedContext(spark, data_dir, before=ITEMS_AS_OF)
-    return ctx.mirror("EKPO").select(
+    return ctx.mirror("EKPO", ["MENGE", "NETPR", "LOEKZ", "ELIKZ", "AEDAT", "ATT_Rep_Time"]).select(
         *EKPO.key, "MENGE", "NETPR", "LOEKZ", "ELIKZ", "AEDAT", "ATT_Rep_Time"
     )
 
@@ -187,8 +184,8 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose current header and items carry different clients."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    h = ctx.mirror("EKKO").groupBy("EBELN").agg(F.array_sort(F.collect_set("MANDT")).alias("header_clients"))
-    i = ctx.mirror("EKPO").groupBy("EBELN").agg(F.array_sort(F.collect_set("MANDT")).alias("item_clients"))
+    h = ctx.mirror("EKKO", ["MANDT"]).groupBy("EBELN").agg(F.array_sort(F.collect_set("MANDT")).alias("header_clients"))
+    i = ctx.mirror("EKPO", ["MANDT"]).groupBy("EBELN").agg(F.array_sort(F.collect_set("MANDT")).alias("item_clients"))
     both = h.join(i, "EBELN")
     return both.where(F.size(F.array_union("header_clients", "item_clients")) > 1)
 
@@ -237,7 +234,7 @@ def sentinel_date_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit price and rounded line amount of every current item."""
-    m = FeedContext(spark, data_dir).mirror("EKPO")
+    m = FeedContext(spark, data_dir).mirror("EKPO", ["MENGE", "NETPR"])
     return m.select(
         *EKPO.key,
         "MENGE",
@@ -249,7 +246,7 @@ def item_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_transfer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current headers whose order type is exactly UB or STO."""
-    m = FeedContext(spark, data_dir).mirror("EKKO")
+    m = FeedContext(spark, data_dir).mirror("EKKO", ["BSART", "LOEKZ", "AEDAT", "RESWK"])
     return transfer_headers(m).select("MANDT", "EBELN", "BSART", "LOEKZ", "AEDAT", "RESWK")
 
 
@@ -267,17 +264,17 @@ def filter_lookup_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current history rows that count as golden-record deliveries."""
-    m = FeedContext(spark, data_dir).mirror("EKBE")
+    m = FeedContext(spark, data_dir).mirror("EKBE", ["BEWTP", "MENGE"])
     return qualifying_deliveries(m).select(*PURCHASING["EKBE"].key, "MENGE")
 
 
 def join_schedule_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current schedule line paired with its current item (any client)."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    s = ctx.mirror("EKET").select(
+    s = ctx.mirror("EKET", ["EINDT", "MENGE"]).select(
         F.col("MANDT").alias("SCHED_MANDT"), "EBELN", "EBELP", "ETENR", "EINDT", F.col("MENGE").alias("SCHED_QTY")
     )
-    i = ctx.mirror("EKPO").select(
+    i = ctx.mirror("EKPO", ["MENGE", "NETPR"]).select(
         "EBELN", "EBELP", F.col("MANDT").alias("ITEM_MANDT"), F.col("MENGE").alias("ITEM_QTY"), "NETPR"
     )
     return s.join(i, ["EBELN", "EBELP"]).select(
@@ -288,8 +285,8 @@ def join_schedule_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_order_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current item with its stock-transfer header (any client)."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    i = ctx.mirror("EKPO").select(F.col("MANDT").alias("ITEM_MANDT"), "EBELN", "EBELP", "WERKS")
-    h = transfer_headers(ctx.mirror("EKKO")).select(
+    i = ctx.mirror("EKPO", ["WERKS"]).select(F.col("MANDT").alias("ITEM_MANDT"), "EBELN", "EBELP", "WERKS")
+    h = transfer_headers(ctx.mirror("EKKO", ["BSART", "RESWK", "LIFNR"])).select(
         F.col("MANDT").alias("HEADER_MANDT"), "EBELN", "BSART", "RESWK", "LIFNR"
     )
     return i.join(h, "EBELN").select(
@@ -300,15 +297,15 @@ def join_order_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_shipping_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current item with its optional shipping rows."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    i = ctx.mirror("EKPO").select("MANDT", "EBELN", "EBELP")
-    s = ctx.mirror("EKPV").select(F.col("MANDT").alias("SHIP_MANDT"), "EBELN", "EBELP", "LPRIO", "VSBED")
+    i = ctx.mirror("EKPO", ["EBELP"]).select("MANDT", "EBELN", "EBELP")
+    s = ctx.mirror("EKPV", ["LPRIO", "VSBED"]).select(F.col("MANDT").alias("SHIP_MANDT"), "EBELN", "EBELP", "LPRIO", "VSBED")
     return i.join(s, ["EBELN", "EBELP"], "left").select("MANDT", "EBELN", "EBELP", "SHIP_MANDT", "LPRIO", "VSBED")
 
 
 def join_confirmation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current item with the English text of its confirmation key, if any."""
     ctx = FeedContext(spark, data_dir)
-    i = ctx.mirror("EKPO").select("MANDT", "EBELN", "EBELP", "BSTAE")
+    i = ctx.mirror("EKPO", ["BSTAE"]).select("MANDT", "EBELN", "EBELP", "BSTAE")
     t = ctx.confirm_texts.where(F.col("SPRAS") == LOOKUP_LANGUAGE).select(
         F.col("MANDT").alias("TEXT_MANDT"), "BSTAE", "BSBEZ"
     )
@@ -318,7 +315,7 @@ def join_confirmation_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_shipping_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current item with the English text of its shipping instruction, if any."""
     ctx = FeedContext(spark, data_dir)
-    i = ctx.mirror("EKPO").select("MANDT", "EBELN", "EBELP", "EVERS")
+    i = ctx.mirror("EKPO", ["EVERS"]).select("MANDT", "EBELN", "EBELP", "EVERS")
     t = ctx.ship_texts.where(F.col("SPRAS") == LOOKUP_LANGUAGE).select(
         F.col("MANDT").alias("TEXT_MANDT"), "EVERS", "EVTXT"
     )
@@ -328,8 +325,8 @@ def join_shipping_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each qualifying delivery attached to its current item (any client)."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    i = ctx.mirror("EKPO").select(F.col("MANDT").alias("ITEM_MANDT"), "EBELN", "EBELP")
-    h = qualifying_deliveries(ctx.mirror("EKBE")).select(
+    i = ctx.mirror("EKPO", ["EBELP"]).select(F.col("MANDT").alias("ITEM_MANDT"), "EBELN", "EBELP")
+    h = qualifying_deliveries(ctx.mirror("EKBE", ["BEWTP", "MENGE"])).select(
         F.col("MANDT").alias("HIST_MANDT"), "EBELN", "EBELP", "ZEKKN", "GJAHR", "BELNR", "BUZEI", "MENGE"
     )
     return i.join(h, ["EBELN", "EBELP"]).select(
@@ -340,7 +337,7 @@ def join_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item codes that have no English lookup text, with the items carrying them."""
     ctx = FeedContext(spark, data_dir)
-    items = ctx.mirror("EKPO").select("BSTAE", "EVERS")
+    items = ctx.mirror("EKPO", ["BSTAE", "EVERS"]).select("BSTAE", "EVERS")
     parts = []
     for lookup, table, code in (
         ("confirm_key_texts", ctx.confirm_texts, "BSTAE"),
