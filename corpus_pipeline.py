@@ -40,7 +40,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces, with the token ids, into sequences of 2048 tokens."""
-    return packing.pack(write_and_read(packing.cut_documents(docs, tokenizer_path()), "pieces"))
+    pieces = packing.cut_documents(docs, tokenizer_path()).withColumn("piece", F.monotonically_increasing_id())
+    pieces = write_and_read(pieces, "pieces")
+    # Places depend on lengths alone; the ids follow by a join, so no worker holds a shard's ids.
+    return packing.pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 STAGES = [
