@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorflow.llm.components import connected_components
+from mirrorflow.llm.memory import released
 from mirrorflow.llm.words import mix, shingle_sets
 from mirrorflow.session import write_and_read
 
@@ -282,7 +283,7 @@ def jaccard_components(
         .select("key", "low", "high", "id", "n_shingles", "bits")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high", "n_shingles")
-        .mapInArrow(_possible_links(percent), "a long, b long")
+        .mapInArrow(released(_possible_links(percent)), "a long, b long")
         .distinct()
     )
     families = connected_components(possible).withColumnRenamed("component", "family")
@@ -296,7 +297,7 @@ def jaccard_components(
         .select("family", "low", "high", "id", "text")
         .repartition("family", "low", "high")
         .sortWithinPartitions("family", "low", "high")
-        .mapInArrow(_verified_links(width, percent), "a long, b long")
+        .mapInArrow(released(_verified_links(width, percent)), "a long, b long")
     )
     components = connected_components(links)
     joined = classes.join(components, classes.first_id == components.node, "left").select(

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirrorflow.llm.memory import released
 from mirrorflow.llm.sampling import bounded_sample
 from mirrorflow.llm.words import text_slices
 
@@ -125,7 +126,7 @@ def train(
     counts = (
         sample.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label"))
         .repartition(6)
-        .mapInArrow(count, "label string, grams binary, scripts binary")
+        .mapInArrow(released(count), "label string, grams binary, scripts binary")
         .collect()
     )
     languages = sorted({r.label for r in counts})
@@ -216,7 +217,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, lang_pred string, score double, spans array<struct<lang:string,first_word:long,last_word:long>>"
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(released(run), schema).withColumnRenamed("id", id_col)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -237,4 +238,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
                     rows = rows.set_column(at, field, pc.coalesce(rows.column(at), predicted))
                 yield rows.filter(pa.array(best < len(model.languages)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(released(run), docs.schema)

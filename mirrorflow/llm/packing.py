@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from mirrorflow.llm.memory import released
 from mirrorflow.llm.tokens import word_tokenizer
 
 SHARD_TOKENS = 32_000_000
@@ -60,7 +61,7 @@ def cut_documents(
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, start long, length long, doc_tokens long, ids binary"
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(released(run), schema).withColumnRenamed("id", id_col)
 
 
 class OpenWindows:
@@ -141,4 +142,4 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
                 yield from part.append_column("offset", pa.array(offsets[k : k + OUTPUT_ROWS])).to_batches()
 
     shard = F.pmod(F.xxhash64("length", *[c for c in names if c in ("doc_id", "start")]), F.lit(shards)).cast("int")
-    return pieces.withColumn("_shard", shard).repartitionById(int(shards), F.col("_shard")).mapInArrow(run, schema)
+    return pieces.withColumn("_shard", shard).repartitionById(int(shards), F.col("_shard")).mapInArrow(released(run), schema)

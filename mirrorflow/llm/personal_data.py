@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirrorflow.llm.memory import released
 from mirrorflow.session import write_and_read
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -189,7 +190,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, spans array<struct<kind:string,start:long,end:long,base:boolean,votes:string>>"
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(released(run), schema).withColumnRenamed("id", id_col)
 
 
 _SPANS = pa.list_(
@@ -284,4 +285,4 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 texts = [t if t is None else clean(t) for t in part[text_col].to_pylist()]
                 yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(released(run), docs.schema)

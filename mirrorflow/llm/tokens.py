@@ -12,15 +12,15 @@ import pyarrow.compute as pc
 
 from mirrorflow.llm.words import text_slices
 
-SLICE = 8_000_000
-CACHED_WORDS = 4_000_000
+SLICE = 4_000_000
+CACHED_BYTES = 24_000_000
 MARKS = "!\"#$%&()*+,-./:;=?@[]^_{}~"
 
 
 class WordTokenizer:
     """A `tokenizers` file whose pre-tokenizer never joins text across white space.
 
-    Each distinct word is encoded once and remembered, up to CACHED_WORDS; a text's
+    Each distinct word is encoded once and remembered, up to CACHED_BYTES; a text's
     ids are its words' ids in order, equal to encoding the whole text.
     """
 
@@ -50,7 +50,7 @@ class WordTokenizer:
 
     def _places(self, forms: pa.Array) -> np.ndarray:
         """Where each form stands in `words` and `ids`, after taking in the new ones."""
-        if len(self.words) > CACHED_WORDS:
+        if self.words.nbytes + self.ids.nbytes > CACHED_BYTES:
             self._clear()
         places = np.array(pc.fill_null(pc.index_in(forms, self.words), -1))
         new = np.flatnonzero(places < 0)
