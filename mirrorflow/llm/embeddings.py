@@ -1,12 +1,13 @@
 """Near-duplicate vectors by cosine, found with navigable small-world graphs.
 
-Vectors compare only within a label. Each label is dealt into shards of a
-bounded size; a shard builds a hierarchical graph over its own vectors and
+Vectors compare only within a label. Each label is dealt into shards that fit
+a task's memory; a shard builds a hierarchical graph over its own vectors and
 answers the queries of all vectors of the label, streamed past it. A beam that
 comes back full of links is widened for that query. Each shard also audits its
-answers against brute force on a few vectors and widens all beams until the
-audit passes. Links are verified in double precision; components come from
-their union.
+answers against brute force, for its own vectors and for each batch of guests,
+and widens all beams until the audit passes. Links are verified in double
+precision. A vector's links are counted where they are found; what leaves the
+shard is that count and one link into each group, enough for the components.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorflow.llm.components import connected_components
+from mirrorflow.llm.memory import released
 from mirrorflow.session import write_and_read
 
-SHARD_VECTORS = 8192
+SHARD_BYTES = 64_000_000
+GRAPH_BYTES = 400  # links of one vector in all layers
 DEGREE = 16
-BEAM = 48
+BEAM = 32
+OWN_BEAM = 16  # a search that begins at the vector itself has its neighbours at hand
 BATCH = 256
 AUDITED = 64
 AUDIT_RECALL = 0.98
@@ -129,8 +133,9 @@ class SmallWorld:
             near = links[ids[alive, best]]
             fresh = ~seen[alive[:, None], near]
             seen[alive[:, None], near] = True
-            score = np.einsum("brd,bd->br", self.vectors[near], queries[alive])
-            score[~fresh] = -np.inf
+            row, k = np.nonzero(fresh)  # most neighbours have been met before
+            score = np.full(near.shape, -np.inf, np.float32)
+            score[row, k] = np.einsum("nd,nd->n", self.vectors[near[row, k]], queries[alive[row]])
             all_ids = np.concatenate([ids[alive], near], axis=1)
             all_sims = np.concatenate([sims[alive], score], axis=1)
             all_open = np.concatenate([opened[alive], np.zeros(near.shape, bool)], axis=1)
@@ -142,27 +147,36 @@ class SmallWorld:
         sims = np.take_along_axis(sims, order, 1)
         return np.where(np.isfinite(sims), np.take_along_axis(ids, order, 1), -1), sims
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, vector) pairs with a similarity of at least `least`; full beams are widened."""
+    def _scans(self, beam: int) -> bool:
+        """Whether a search would move more entries in its beam than there are vectors; comparing them all then costs less."""
+        return beam * (beam + 2 * DEGREE) >= len(self.vectors)
+
+    def within(self, queries: np.ndarray, least: float, beam: int, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(query, vector) pairs with a similarity of at least `least`; full beams are widened.
+
+        A search begins at the vector that `start` names for its query, or comes down from the upper layers.
+        """
         found, left = [], np.arange(len(queries))
         while len(left):
-            if beam * 4 >= len(self.vectors):
+            if self._scans(beam):
                 q, v = np.nonzero(queries[left] @ self.vectors.T >= least)
                 found.append((left[q], v))
                 break
-            ids, sims = self._search(queries[left], self.layers[-1][1], self._enter(queries[left], len(self.vectors)), beam)
+            entry = self._enter(queries[left], len(self.vectors)) if start is None else start[left, None]
+            ids, sims = self._search(queries[left], self.layers[-1][1], entry, beam)
             full = sims[:, -1] >= least
             q, k = np.nonzero((sims >= least) & ~full[:, None])
             found.append((left[q], ids[q, k]))
             left, beam = left[full], beam * 2
         return tuple(np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
 
-    def audited_beam(self, least: float) -> int:
-        """The smallest doubled beam whose links agree with brute force on a sample of the vectors."""
-        sample = self.vectors[self.order[:: max(1, len(self.order) // AUDITED)][:AUDITED]]
-        true = int((sample @ self.vectors.T >= least).sum())
-        beam = BEAM
-        while beam * 4 < len(self.vectors) and len(self.within(sample, least, beam)[0]) < AUDIT_RECALL * true:
+    def audited_beam(self, queries: np.ndarray, least: float, beam: int, start: np.ndarray | None = None) -> int:
+        """`beam`, doubled until the links of the average query agree with brute force."""
+        true = (queries @ self.vectors.T >= least).sum(axis=1)
+        while not self._scans(beam):
+            found = np.bincount(self.within(queries, least, beam, start)[0], minlength=len(queries))
+            if (found[true > 1] / true[true > 1]).sum() >= AUDIT_RECALL * (true > 1).sum():
+                break
             beam *= 2
         return beam
 
@@ -171,54 +185,94 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _shard_links(least: float):
-    """Links between a shard's vectors and all queries that pass it; rows come by shard, its own vectors first."""
+def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`root`, which names the first member of each one's group, after the groups of a[i] and b[i] became one."""
+    while len(a):
+        a, b = root[a], root[b]
+        a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
+        np.minimum.at(root, a, b)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+class Shard:
+    """The vectors of a shard in ascending order of id, their graph, and the groups that their links form."""
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, least: float):
+        self.ids, self.copies, self.unit, self.least = ids, copies, _unit(vectors), least
+        self.root = np.arange(len(ids))
+        self.graph = SmallWorld(self.unit.astype(np.float32))
+
+    def _linked(self, unit: np.ndarray, beam: int, start: np.ndarray | None = None):
+        q, v = self.graph.within(unit.astype(np.float32), self.least - SLACK, beam, start)
+        exact = np.einsum("ij,ij->i", unit[q], self.unit[v]) >= self.least
+        return q[exact], v[exact]
+
+    def own_links(self) -> pa.RecordBatch:
+        """(id, others, near): how many vectors each one links with, and the first of its group."""
+        sample = np.arange(0, len(self.ids), max(1, len(self.ids) // AUDITED))
+        beam = self.graph.audited_beam(self.unit[sample].astype(np.float32), self.least - SLACK, OWN_BEAM, sample)
+        others = np.zeros(len(self.ids), np.int64)
+        for first in range(0, len(self.ids), BATCH):
+            place = np.arange(first, min(first + BATCH, len(self.ids)))
+            q, v = self._linked(self.unit[place], beam, place)
+            q, v = q[place[q] != v], v[place[q] != v]
+            np.add.at(others, place[q], self.copies[v])
+            self.root = _join_roots(self.root, place[q], v)
+        linked = np.flatnonzero(others)
+        return _found(self.ids[linked], others[linked], self.ids[self.root[linked]])
 
-    def matrix(batch):
-        return np.asarray(batch["vector"].flatten(), np.float64).reshape(len(batch), -1)
+    def guest_links(self, ids: np.ndarray, vectors: np.ndarray):
+        """The same for vectors of other shards, with one row for each group that a vector links with."""
+        unit = _unit(vectors)
+        beam = self.graph.audited_beam(unit[:: max(1, len(ids) // AUDITED)].astype(np.float32), self.least - SLACK, BEAM)
+        for first in range(0, len(ids), BATCH):
+            q, v = self._linked(unit[first : first + BATCH], beam)
+            pairs, of = np.unique(q * len(self.ids) + self.root[v], return_inverse=True)
+            others = np.zeros(len(pairs), np.int64)
+            np.add.at(others, of, self.copies[v])
+            yield _found(ids[first + pairs // len(self.ids)], others, self.ids[pairs % len(self.ids)])
 
-    def answer(graph, beam, own_ids, own, ids, vectors):
-        for start in range(0, len(ids), BATCH):
-            part = _unit(vectors[start : start + BATCH])
-            q, v = graph.within(part.astype(np.float32), least - SLACK, beam)
-            exact = np.einsum("ij,ij->i", part[q], own[v]) >= least
-            a, b = ids[start + q[exact]], own_ids[v[exact]]
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+def _found(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "others", "near"])
+
+
+def _shard_links(least: float):
+    """Links of a shard's vectors, then of all guests that pass it; rows come by shard, its own vectors first, by id."""
+
+    def columns(batch):
+        vectors = np.asarray(batch["vector"].flatten(), np.float64).reshape(len(batch), -1)
+        return batch["id"].to_numpy(), batch["copies"].to_numpy(), vectors
 
     def run(batches):
-        members, graph, place = [], None, None
+        members, shard, place = [], None, None
+
+        def settle():
+            ids, copies, vectors = (np.concatenate(c) for c in zip(*members))
+            members.clear()
+            return Shard(ids, copies, vectors, least)
+
         for batch in batches:
-            keys = np.stack([batch[c].to_numpy() for c in ("group", "shard")], axis=1)
+            keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("group", "shard", "visits")], axis=1)
             cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
             for a, b in zip(cuts[:-1], cuts[1:]):
                 if a == b:
                     continue
-                if place != tuple(keys[a]):
-                    if members and graph is None:
-                        yield from finish(members)
-                    members, graph, place = [], None, tuple(keys[a])
-                part = batch.slice(a, b - a)
-                visits = part["visits"].to_numpy(zero_copy_only=False)
-                if (~visits).any():
-                    members.append(part.filter(pa.array(~visits)))
-                if visits.any() and members:
-                    if graph is None:
-                        yield from finish(members)
-                        own_ids = np.concatenate([m["id"].to_numpy() for m in members])
-                        own = _unit(np.concatenate([matrix(m) for m in members]))
-                        graph = SmallWorld(own.astype(np.float32))
-                        beam = graph.audited_beam(least - SLACK)
-                    guests = part.filter(pa.array(visits))
-                    yield from answer(graph, beam, own_ids, own, guests["id"].to_numpy(), matrix(guests))
-        if members and graph is None:
-            yield from finish(members)
-
-    def finish(members):
-        ids = np.concatenate([m["id"].to_numpy() for m in members])
-        raw = np.concatenate([matrix(m) for m in members])
-        own = _unit(raw)
-        graph = SmallWorld(own.astype(np.float32))
-        yield from answer(graph, graph.audited_beam(least - SLACK), ids, own, ids, raw)
+                group, number, visits = keys[a].tolist()
+                if members and (visits or place != (group, number)):
+                    shard = settle()
+                    yield shard.own_links()
+                if place != (group, number):
+                    shard, place = None, (group, number)
+                if not visits:
+                    members.append(columns(batch.slice(a, b - a)))
+                elif shard is not None:  # a shard without vectors of its own has no links
+                    ids, _, vectors = columns(batch.slice(a, b - a))
+                    yield from shard.guest_links(ids, vectors)
+        if members:
+            yield settle().own_links()
 
     return run
 
@@ -229,6 +283,7 @@ def similar_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The id, n_links, component_id and kept of every row.
 
@@ -237,7 +292,8 @@ def similar_vectors(
     non-finite components link with nothing, nor do vectors of different
     lengths. component_id is the smallest id reachable over links; kept marks
     the row that carries it. Equal vectors are searched for once and counted as
-    often as they occur. Other columns are ignored.
+    often as they occur. A task holds one shard of about `shard_bytes`. Other
+    columns are ignored.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector")
@@ -248,26 +304,24 @@ def similar_vectors(
     rows = write_and_read(rows.withColumn("digest", digest), "vectors")
     classes = rows.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = write_and_read(classes, "vector_classes")
-    firsts = rows.join(classes.select("digest", "id"), ["digest", "id"], "left_semi").dropDuplicates(["digest"])
+    firsts = rows.join(classes, ["digest", "id"]).dropDuplicates(["digest"])
     firsts = write_and_read(firsts.withColumn("group", F.xxhash64("label", F.size("vector"))), "first_vectors")
-    shards = firsts.groupBy("group").agg(F.ceil(F.count("*") / SHARD_VECTORS).alias("shards"))
+    bytes_held = F.sum(F.size("vector") * 20 + GRAPH_BYTES)
+    shards = firsts.groupBy("group").agg(F.ceil(bytes_held / shard_bytes).alias("shards"))
     queries = (
         firsts.join(F.broadcast(shards) if shards.count() < 100_000 else shards, "group")
         .withColumn("home", F.pmod(F.xxhash64("id"), "shards"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
-        .select("group", "shard", (F.col("home") != F.col("shard")).alias("visits"), "id", "vector")
+        .select("group", "shard", (F.col("home") != F.col("shard")).alias("visits"), "id", "copies", "vector")
     )
     found = (
-        queries.repartition("group", "shard").sortWithinPartitions("group", "shard", "visits").mapInArrow(_shard_links(least), "a long, b long")
-    )
-    both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = write_and_read(both.distinct(), "vector_links")
-    others = (
-        links.join(classes.select(F.col("id").alias("b"), "copies"), "b")
-        .groupBy(F.col("a").alias("id"))
-        .agg(F.sum("copies").alias("others"))
+        queries.repartition("group", "shard")
+        .sortWithinPartitions("group", "shard", "visits", "id")
+        .mapInArrow(released(_shard_links(least)), "id long, others long, near long")
     )
-    components = connected_components(links.where("a > b")).withColumnRenamed("node", "id")
+    links = write_and_read(found, "vector_links")
+    others = links.groupBy("id").agg(F.sum("others").alias("others"))
+    components = connected_components(links.select(F.col("id").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "id")
     labels = write_and_read(
         classes.join(others, "id", "left")
         .join(components, "id", "left")

@@ -10,6 +10,7 @@ from importlib.resources import files as package_files
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mirrorflow.llm import embeddings, exact_dedup, jaccard, language, licenses, packing, personal_data, segmentation
@@ -330,3 +331,29 @@ def test_similar_vectors_equal_all_pairs(spark):
     want = groups(range(601), np.argwhere(np.triu(near)).tolist())
     assert {i: found[i].component_id for i in range(601)} == want
     assert all(found[i].n_links == 0 and found[i].kept for i in range(601, 606))
+
+
+def test_similar_vectors_across_shards(spark):
+    """One label of several shards, with pairs, chains and a dense group; another label that repeats its vectors."""
+    r = np.random.default_rng(11)
+    wide = r.normal(size=(9000, 16))
+    wide[4000:6000] = wide[:2000] + 0.2 * r.normal(size=(2000, 16))
+    wide[8000:] = wide[0] + 0.15 * r.normal(size=(1000, 16))
+    rows = [(k, v.tolist(), 1, "x") for k, v in enumerate(wide)] + [(9000 + k, wide[k].tolist(), 2, "x") for k in range(0, 9000, 900)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, id string").withColumn("group", F.lit(0))
+    found = embeddings.similar_vectors(table, shard_bytes=3_500_000).orderBy("vec_id").toPandas()
+    unit = wide / np.linalg.norm(wide, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    np.fill_diagonal(near, False)
+    right = found.n_links[:9000].to_numpy() == near.sum(axis=1)
+    assert right.mean() > 0.995 and (found.n_links[:9000] <= near.sum(axis=1)).all()
+    a, b = np.nonzero(near)
+    want, last = np.arange(9000), None
+    while last is None or (want != last).any():
+        last = want.copy()
+        np.minimum.at(want, a, last[b])
+    assert (found.component_id[:9000] == want).mean() > 0.995
+
+
+def test_similar_vectors_of_an_empty_table(spark):
+    assert embeddings.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
