@@ -21,8 +21,10 @@ from mirrorflow.functions.values import (
 )
 from mirrorflow.operators.golden import LOOKUP_LANGUAGE, qualifying_deliveries, transfer_headers
 from mirrorflow.operators.mirror import latest_per_key
+from mirrorflow.operators.stored_mirror import StoredMirror
 from mirrorflow.plans.context import FeedContext
 from mirrorflow.plans.feed import store_classified, write_dead_letters
+from mirrorflow.session import new_work_dir
 from mirrorflow.specs import EKET, EKPO, PURCHASING
 
 ITEMS_AS_OF = "2026-03-05 12:00:00"  # the arrival instant items_as_of reconstructs
@@ -55,6 +57,23 @@ sync_mirror_shipping = _sync("EKPV")
 sync_mirror_history = _sync("EKBE")
 
 
+def item_mirror_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item mirror as a partitioned table, brought up to date by the last day's deliveries alone.
+
+    Snapshot and earlier deliveries are stored first; the last day then rewrites
+    only the partitions that hold its orders.
+    """
+    ctx = FeedContext(spark, data_dir)
+    checked = classify(ctx.parsed.where(F.col("tag") == "EKPO"), {"EKPO": EKPO})
+    deliveries = store_classified(checked, "route", "change_sequence", "data")
+    mirror = StoredMirror(spark, new_work_dir(spark, "item_mirror"), EKPO).create(ctx.snapshot("EKPO"))
+    last_day = deliveries.agg(F.date_trunc("day", F.max("kafka_ts")).cast("timestamp_ntz")).first()[0]
+    if last_day is not None:
+        for batch in (F.col("kafka_ts") < F.lit(last_day), F.col("kafka_ts") >= F.lit(last_day)):
+            mirror.apply(accepted_changes(deliveries.where(batch), EKPO))
+    return mirror.rows().select(*EKPO.names)
+
+
 def latest_schedule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last accepted schedule-line change per key, ignoring the snapshot."""
     ctx = FeedContext(spark, data_dir)
