@@ -2,7 +2,7 @@
 
 Every passage that may state a licence is compared with templates by the cosine
 of TF-IDF vectors: one-line notices, the standard file headers and the full texts
-in `license_texts`. Passages are single lines, whole headers (also wrapped, in
+in `license_texts`. Passages are whole sentences of a line, whole headers (also wrapped, in
 comments or below other text) and whole licence files. Only words a passage has
 are kept, so the vectors stay sparse and the comparison is a join on words. A
 licence found in a licence file (LICENSE, COPYING, NOTICE ...) covers its
@@ -70,7 +70,11 @@ OPENINGS = {
     "this is free and unencumbered software": 1250,
 }
 HEADER = r"(?is)\b(?:" + "|".join(f"{o.replace(' ', '[^a-z0-9]++')}.{{0,{n}}}" for o, n in OPENINGS.items()) + ")"
-PASSAGE = r"(?i)\b(?:this (?:work|program|software|source)|licen[cs]ed?|released|redistribution|copyright|permission)\b[^\n]{0,160}"
+# From a word that may begin a notice to the end of its sentence or line; "v. 2.0" does not end a sentence.
+REST_OF_SENTENCE = r"[^\n]*?(?=[.!?](?:\s+[^0-9\s]|\s*$)|\n|$)"
+PASSAGE = r"(?i)\b(?:this (?:work|program|software|source)|licen[cs]ed?|released|redistribution|copyright|permission)\b" + REST_OF_SENTENCE
+# The same from where a sentence names its licence, so that a long beginning does not outweigh it.
+CLAUSE = r"(?i)\b(?:(?:licen[cs]ed|released|distributed) under|subject to the terms of)\b" + REST_OF_SENTENCE
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying|notice|copyright)\b[^/]*$"
 
 
@@ -94,7 +98,7 @@ def _words(passages: DataFrame) -> DataFrame:
 def _stated(spark: SparkSession, files: DataFrame, least: float) -> DataFrame:
     """(path, license, score) of the files that state a licence themselves."""
     whole = F.when(_name().rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
-    parts = F.concat(*[F.regexp_extract_all("text", F.lit(p), 0) for p in (PASSAGE, HEADER)], whole)
+    parts = F.concat(*[F.regexp_extract_all("text", F.lit(p), 0) for p in (PASSAGE, CLAUSE, HEADER)], whole)
     passages = files.select("path", F.explode(F.array_distinct(parts)).alias("passage"))
     passages = write_and_read(passages, "license_passages")
     distinct = passages.select(F.xxhash64("passage").alias("key"), "passage").distinct()

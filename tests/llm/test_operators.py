@@ -303,6 +303,18 @@ def test_licences_of_whole_files_and_wrapped_headers(spark):
     assert {r.path: r.license for r in found} == {path: want for path, _, want in rows}
 
 
+def test_licences_named_late_in_a_long_line(spark):
+    aside = ", with the tables, figures and drawings that several people have added to it over many years," * 3
+    rows = [
+        ("a/x", f"This work{aside} is licensed under the GNU General Public License, version 3. More follows.", "GPL-3.0"),
+        ("b/x", f"{aside} Subject to the terms of the Mozilla Public License, v. 2.0", "MPL-2.0"),
+        ("c/x", f"The program{aside} is released under the MIT License", "MIT"),
+        ("d/x", "licensed " + ". . " * 50_000 + "x" * 100_000, None),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string, want string")).collect()
+    assert {r.path: r.license for r in found} == {path: want for path, _, want in rows}
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts_across_blocks(spark, tmp_path, block):
     files = {"a": [5, 5, 0, 0, 7, 7, 7, 7, 7, 7, 7, 0, 3], "b": [0], "c": [9, 9], "d": []}
