@@ -33,9 +33,10 @@ class StoredMirror:
         order_type = spark.range(0).select(snapshot_order().alias("_ord")).schema["_ord"].dataType
         self.schema = StructType([*spec.schema.fields]).add("_ord", order_type).add(PART, IntegerType())
 
-    def create(self, snapshot: DataFrame) -> StoredMirror:
-        """Fill the mirror with rows that precede all changes; fails if the folder has a mirror."""
-        rows = snapshot.select(*self.spec.names, snapshot_order().alias("_ord"))
+    def create(self, rows: DataFrame) -> StoredMirror:
+        """Fill the mirror; fails if the folder has one. Rows without `_ord` precede all changes."""
+        order = F.col("_ord") if "_ord" in rows.columns else snapshot_order().alias("_ord")
+        rows = rows.select(*self.spec.names, order)
         self._spread(rows).write.partitionBy(PART).parquet(f"{self.folder}/rows")
         return self
 

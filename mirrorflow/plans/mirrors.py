@@ -465,7 +465,7 @@ CURRENT_SHIPPING_MIRROR_SQL = current_mirror_sql(PURCHASING["EKPV"], "po_shippin
 CURRENT_HISTORY_MIRROR_SQL = current_mirror_sql(PURCHASING["EKBE"], "po_history_base")
 
 
-def _with_mirrors(body: str) -> str:
+def with_mirrors(body: str) -> str:
     """A DuckDB query over the five current mirrors bound as ekko, ekpo, eket, ekpv, ekbe."""
     ctes = ", ".join(
         f"{name} AS ({sql})"
@@ -481,39 +481,39 @@ def _with_mirrors(body: str) -> str:
 
 
 # Reference SQL (DuckDB) of the mirror filters and joins; tests compare them.
-TRANSFER_HEADERS_SQL = _with_mirrors(
+TRANSFER_HEADERS_SQL = with_mirrors(
     "SELECT MANDT, EBELN, BSART, LOEKZ, AEDAT, RESWK FROM ekko WHERE BSART IN ('UB', 'STO')"
 )
-QUALIFYING_DELIVERIES_SQL = _with_mirrors(
+QUALIFYING_DELIVERIES_SQL = with_mirrors(
     "SELECT MANDT, EBELN, EBELP, ZEKKN, VGABE, GJAHR, BELNR, BUZEI, MENGE FROM ekbe "
     "WHERE BEWTP = 'L' AND VGABE = '8' AND MENGE IS NOT NULL AND MENGE <> 0"
 )
-SCHEDULE_ITEM_PAIRS_SQL = _with_mirrors(
+SCHEDULE_ITEM_PAIRS_SQL = with_mirrors(
     "SELECT s.MANDT AS SCHED_MANDT, s.EBELN, s.EBELP, s.ETENR, s.EINDT, s.MENGE AS SCHED_QTY, "
     "i.MANDT AS ITEM_MANDT, i.MENGE AS ITEM_QTY, i.NETPR FROM eket s JOIN ekpo i USING (EBELN, EBELP)"
 )
-ITEM_TRANSFER_HEADER_SQL = _with_mirrors(
+ITEM_TRANSFER_HEADER_SQL = with_mirrors(
     "SELECT i.MANDT AS ITEM_MANDT, i.EBELN, i.EBELP, i.WERKS, h.MANDT AS HEADER_MANDT, h.BSART, h.RESWK, h.LIFNR "
     "FROM ekpo i JOIN ekko h USING (EBELN) WHERE h.BSART IN ('UB', 'STO')"
 )
-ITEM_SHIPPING_SQL = _with_mirrors(
+ITEM_SHIPPING_SQL = with_mirrors(
     "SELECT i.MANDT, i.EBELN, i.EBELP, s.MANDT AS SHIP_MANDT, s.LPRIO, s.VSBED "
     "FROM ekpo i LEFT JOIN ekpv s ON s.EBELN = i.EBELN AND s.EBELP = i.EBELP"
 )
-ITEM_CONFIRMATION_TEXT_SQL = _with_mirrors(
+ITEM_CONFIRMATION_TEXT_SQL = with_mirrors(
     "SELECT i.MANDT, i.EBELN, i.EBELP, i.BSTAE, t.MANDT AS TEXT_MANDT, t.BSBEZ FROM ekpo i "
     "LEFT JOIN confirm_key_texts t ON t.BSTAE = i.BSTAE AND t.SPRAS = 'E'"
 )
-ITEM_SHIPPING_TEXT_SQL = _with_mirrors(
+ITEM_SHIPPING_TEXT_SQL = with_mirrors(
     "SELECT i.MANDT, i.EBELN, i.EBELP, i.EVERS, t.MANDT AS TEXT_MANDT, t.EVTXT FROM ekpo i "
     "LEFT JOIN ship_instr_texts t ON t.EVERS = i.EVERS AND t.SPRAS = 'E'"
 )
-ITEM_DELIVERIES_SQL = _with_mirrors(
+ITEM_DELIVERIES_SQL = with_mirrors(
     "SELECT i.MANDT AS ITEM_MANDT, i.EBELN, i.EBELP, h.MANDT AS HIST_MANDT, h.ZEKKN, h.GJAHR, h.BELNR, h.BUZEI, "
     "h.MENGE FROM ekpo i JOIN ekbe h USING (EBELN, EBELP) "
     "WHERE h.BEWTP = 'L' AND h.VGABE = '8' AND h.MENGE IS NOT NULL AND h.MENGE <> 0"
 )
-ORPHAN_CHILD_ROWS_SQL = _with_mirrors(
+ORPHAN_CHILD_ROWS_SQL = with_mirrors(
     "SELECT * FROM ("
     "SELECT 'EKPO' AS \"table\", concat_ws('+', MANDT, EBELN, EBELP) AS row_key, EBELN FROM ekpo UNION ALL "
     "SELECT 'EKET', concat_ws('+', MANDT, EBELN, EBELP, ETENR), EBELN FROM eket UNION ALL "
@@ -521,13 +521,13 @@ ORPHAN_CHILD_ROWS_SQL = _with_mirrors(
     "SELECT 'EKBE', concat_ws('+', MANDT, EBELN, EBELP, ZEKKN, VGABE, GJAHR, BELNR, BUZEI), EBELN FROM ekbe"
     ") c WHERE EBELN NOT IN (SELECT EBELN FROM ekko)"
 )
-UNMATCHED_LOOKUP_CODES_SQL = _with_mirrors(
+UNMATCHED_LOOKUP_CODES_SQL = with_mirrors(
     "SELECT 'confirm_key_texts' AS lookup, BSTAE AS code, count(*) AS items FROM ekpo WHERE BSTAE IS NOT NULL "
     "AND BSTAE NOT IN (SELECT BSTAE FROM confirm_key_texts WHERE SPRAS = 'E') GROUP BY BSTAE UNION ALL "
     "SELECT 'ship_instr_texts', EVERS, count(*) FROM ekpo WHERE EVERS IS NOT NULL "
     "AND EVERS NOT IN (SELECT EVERS FROM ship_instr_texts WHERE SPRAS = 'E') GROUP BY EVERS"
 )
-CLIENT_MISMATCH_SQL = _with_mirrors(
+CLIENT_MISMATCH_SQL = with_mirrors(
     "SELECT EBELN, header_clients, item_clients FROM "
     "(SELECT EBELN, list_sort(list(DISTINCT MANDT)) AS header_clients FROM ekko GROUP BY EBELN) h "
     "JOIN (SELECT EBELN, list_sort(list(DISTINCT MANDT)) AS item_clients FROM ekpo GROUP BY EBELN) i USING (EBELN) "

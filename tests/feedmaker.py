@@ -61,12 +61,12 @@ def envelope(data, op="INSERT", cs="1", before=None) -> str:
 
 
 def feed_rows(messages: list) -> list[tuple]:
-    """(seconds after T0, value text) or (seconds, value, offset) -> landed rows in partition 0."""
+    """(seconds after T0, value text[, offset[, message key]]) -> landed rows in partition 0."""
     rows = []
     for i, m in enumerate(messages):
         secs, value = m[0], m[1]
         offset = m[2] if len(m) > 2 else i
-        rows.append(("topic", 0, offset, T0 + timedelta(seconds=secs), None, value))
+        rows.append(("topic", 0, offset, T0 + timedelta(seconds=secs), m[3] if len(m) > 3 else None, value))
     return rows
 
 
