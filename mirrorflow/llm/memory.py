@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -10,14 +11,22 @@ import pyarrow as pa
 Batches = Iterator[pa.RecordBatch]
 
 
+def release_unused() -> None:
+    """Give memory that Arrow and the C library keep for later back to the system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def released(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """`run`, giving back at its end what Arrow keeps for later, so that a worker's next task starts small."""
+    """`run`, giving back unused memory at its end, so that a worker's next task starts small."""
 
     def tidy(batches: Batches) -> Batches:
         try:
             yield from run(batches)
         finally:
-            gc.collect()
-            pa.default_memory_pool().release_unused()
+            release_unused()
 
     return tidy

@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 
 from mirrorflow.llm.words import text_slices
 
-SLICE = 4_000_000
+SLICE = 2_000_000
 CACHED_BYTES = 24_000_000
+ENCODED_WORDS = 8_192  # the library's result for a word takes about a kilobyte
 MARKS = "!\"#$%&()*+,-./:;=?@[]^_{}~"
 
 
@@ -44,8 +45,11 @@ class WordTokenizer:
                 stem = word
             pairs += stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
         parts = pa.array(pairs, pa.large_string()).dictionary_encode()
-        encodings = self.tokenizer.encode_batch_fast(parts.dictionary.to_pylist(), add_special_tokens=False)
-        ids = pa.array([e.ids for e in encodings], self.ids.type).take(parts.indices)
+        coded = [self.ids[:0]]
+        for k in range(0, len(parts.dictionary), ENCODED_WORDS):
+            texts = parts.dictionary[k : k + ENCODED_WORDS].to_pylist()
+            coded.append(pa.array([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], self.ids.type))
+        ids = pa.concat_arrays(coded).take(parts.indices)
         return pa.LargeListArray.from_arrays(pa.array(np.asarray(ids.offsets)[::2]), ids.values)
 
     def _places(self, forms: pa.Array) -> np.ndarray:
