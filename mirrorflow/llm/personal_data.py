@@ -21,8 +21,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mirrorflow.llm.memory import released
 from mirrorflow.session import write_and_read
@@ -145,9 +146,7 @@ def _name_votes(text: str, start: int, end: int) -> str:
 
 
 def _loose_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    # most capitalised pairs are no names; those without any vote for them would drown the other kinds in the estimate
-    found = [("number", m.start(), m.end()) for m in _NUMBER.finditer(text)]
-    found += [("name", a, b) for a, b in _names(text) if "1" in _name_votes(text, a, b)]
+    found = [("number", m.start(), m.end()) for m in _NUMBER.finditer(text)] + [("name", a, b) for a, b in _names(text)]
     return [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in taken)]
 
 
@@ -163,57 +162,65 @@ def _votes(text: str, kind: str, start: int, end: int) -> str:
         "ip": "0" if span.startswith(("0.", "127.")) else "-",
         "card": "1" if digits.startswith(CARD_PREFIXES) else "0",
         "phone": "-" if digits.startswith("0") else "1",
-        "number": "1" if digits.startswith("0") else "-",
+        "number": "1" if digits.startswith("0") and len(digits) <= 12 else "-",  # a national phone number
     }[kind]
     before = text[max(0, start - CONTEXT) : start]
     context = "0" if CUES_AGAINST.search(before) else "1" if CUES_FOR.search(before) else "-"
     return f"{kind}:{form}{listed}{context}"
 
 
-def _all_spans(text: str) -> list[tuple[str, int, int, bool, str]]:
+def _all_spans(text: str) -> tuple[list[tuple[str, int, int, bool, str]], list[str]]:
+    """Base spans and candidates with a vote for them, each with its votes; then the votes of all other candidates."""
     base = base_spans(text)
-    return [(*s, True, _votes(text, *s)) for s in base] + [(*s, False, _votes(text, *s)) for s in _loose_spans(text, base)]
+    loose = [(*s, False, _votes(text, *s)) for s in _loose_spans(text, base)]
+    found = [(*s, True, _votes(text, *s)) for s in base] + [s for s in loose if "1" in s[4]]
+    return found, [s[4] for s in loose if "1" not in s[4]]
 
 
-def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and all span candidates (kind, start, end, base, votes) of every row's whole text."""
+_SPANS = pa.list_(
+    pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_()), ("votes", pa.string())])
+)
+_FOUND = "_spans array<struct<kind:string,start:long,end:long,base:boolean,votes:string>>, _others array<string>"
+
+
+def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows with two more columns, `_spans` and `_others`, after a search of every whole text.
+
+    `_spans` has the candidates (kind, start, end, base, votes) that may be personal data,
+    `_others` the votes of those that no labeler votes for. They are never reported, but
+    count when the labelers' reliabilities are estimated. Columns of these names are replaced.
+    """
+    rows = docs.drop("_spans", "_others")
 
     def run(batches):
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                spans = [
-                    [dict(zip(("kind", "start", "end", "base", "votes"), s)) for s in _all_spans(t or "")]
-                    for t in part["text"].to_pylist()
-                ]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(spans, _SPANS)], ["id", "spans"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, spans array<struct<kind:string,start:long,end:long,base:boolean,votes:string>>"
-    return rows.mapInArrow(released(run), schema).withColumnRenamed("id", id_col)
+                found = [_all_spans(t or "") for t in part[text_col].to_pylist()]
+                columns = [*part.columns, pa.array([f for f, _ in found], _SPANS), pa.array([o for _, o in found], pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "_spans", "_others"])
 
-
-_SPANS = pa.list_(
-    pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_()), ("votes", pa.string())])
-)
+    return rows.mapInArrow(released(run), StructType([*rows.schema.fields, *StructType.fromDDL(_FOUND).fields]))
 
 
 def _reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior that each vote pattern marks personal data, by expectation-maximisation.
 
-    `votes` has one row per pattern and one column per labeler: 1, 0, or -1 for abstaining.
-    A prior worth a fifth of the spans holds that labelers are right four times in
-    five; without it, one labeler that rarely disagrees could turn the classes round.
+    `votes` has one row per pattern and one column per labeler: 1, 0, or -1 for abstaining,
+    which says something too: most labelers have an opinion on personal data more often than
+    on other text. A prior worth a fifth of the spans and 20 more says how labelers usually vote; without
+    it, one labeler that rarely disagrees could turn the classes round.
     """
-    cast, prior = votes >= 0, 0.2 * counts.sum() + 1
-    posterior = np.clip((votes == 1).sum(axis=1) / np.maximum(cast.sum(axis=1), 1), 0.1, 0.9)
+    usual = {1: {1: 0.5, 0: 0.1, -1: 0.4}, 0: {1: 0.04, 0: 0.26, -1: 0.7}}
+    prior = 0.2 * counts.sum() + 20
+    posterior = np.where((votes == 1).sum(axis=1) > (votes == 0).sum(axis=1), 0.9, 0.1)
     for _ in range(rounds):
         logs = np.zeros((2, len(votes)))
         for k, weight in ((1, counts * posterior), (0, counts * (1 - posterior))):
-            yes = ((votes == 1) * weight[:, None]).sum(axis=0) + prior * (0.8 if k else 0.2)
-            no = ((votes == 0) * weight[:, None]).sum(axis=0) + prior * (0.2 if k else 0.8)
-            says = yes / (yes + no)
-            logs[k] = (np.where(votes == 1, np.log(says), np.log(1 - says)) * cast).sum(axis=1)
+            logs[k] = np.log((weight.sum() + prior / 2) / (counts.sum() + prior))
+            for vote, share in usual[k].items():
+                says = (((votes == vote) * weight[:, None]).sum(axis=0) + prior * share) / (weight.sum() + prior)
+                logs[k] += ((votes == vote) * np.log(says)).sum(axis=1)
         posterior = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -30, 30)))
     return posterior
 
@@ -224,12 +231,17 @@ def accepted_patterns(found: DataFrame, threshold: float = 0.5) -> list[str]:
     `found` comes from `candidates`. Only counts by pattern reach the driver:
     at most 27 for each kind, whatever the size of the corpus.
     """
-    rows = found.select(F.explode("spans").alias("s")).groupBy("s.votes").count().collect()
+    every = F.concat(F.col("_spans.votes"), F.col("_others"))
+    rows = found.select(F.explode(every).alias("votes")).groupBy("votes").count().collect()
     seen = {r["votes"]: r["count"] for r in rows}
     patterns = [f"{k}:{''.join(v)}" for k, v in itertools.product(KINDS, itertools.product("10-", repeat=3))]
     votes = np.array([[{"1": 1, "0": 0, "-": -1}[v] for v in p.rpartition(":")[2]] for p in patterns])
     counts = np.array([seen.get(p, 0) for p in patterns], float)
-    target = _reliabilities(votes, counts)
+    # Capitalised pairs are mostly no names; estimated together, they would drown the other kinds.
+    names = np.array([p.startswith("name") for p in patterns])
+    target = np.zeros(len(patterns))
+    for own in (names, ~names):
+        target[own] = _reliabilities(votes[own], counts[own])
     features = np.concatenate(
         [
             np.ones((len(patterns), 1)),
@@ -238,7 +250,8 @@ def accepted_patterns(found: DataFrame, threshold: float = 0.5) -> list[str]:
         ],
         axis=1,
     )
-    weights, share = np.zeros(features.shape[1]), counts / max(counts.sum(), 1)
+    # by the logarithm of the count, so that frequent patterns don't decide for rare ones
+    weights, share = np.zeros(features.shape[1]), np.log1p(counts) / max(np.log1p(counts).sum(), 1)
     for _ in range(500):
         p = 1 / (1 + np.exp(-features @ weights))
         weights -= 2.0 * (features.T @ (share * (p - target)) + 1e-4 * weights)
@@ -253,36 +266,42 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     KINDS, then start. Null and empty texts have none. Rows that repeat an id
     are reported one by one. Other columns are ignored.
     """
-    found = write_and_read(candidates(docs, id_col, text_col), "span_candidates")
+    rows = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("_text"))
+    found = write_and_read(candidates(rows, "_text").drop("_text"), "span_candidates")
+    return found.select(id_col, F.transform(_accepted(found), lambda s: s.dropFields("votes")).alias("spans"))
+
+
+def _accepted(found: DataFrame) -> Column:
+    """The spans that count as personal data in a stored table of candidates."""
     accepted = F.array(*[F.lit(p) for p in accepted_patterns(found)]).cast("array<string>")
-    kept = F.filter("spans", lambda s: s["base"] | F.array_contains(accepted, s["votes"]))
-    return found.select(id_col, F.transform(kept, lambda s: s.dropFields("votes")).alias("spans"))
+    return F.filter("_spans", lambda s: s["base"] | F.array_contains(accepted, s["votes"]))
+
+
+def _clean(text: str, spans: list[dict]) -> str:
+    out, done = [], 0
+    for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        if s["start"] >= done:
+            out += [text[done : s["start"]], f"<{s['kind']}>"]
+        done = max(done, s["end"])
+    return "".join([*out, text[done:]])
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows with all their columns, personal data in the text replaced by its kind, as in <email>.
 
     Overlapping spans are replaced as one, under the kind of the first. A null
-    text stays null.
+    text stays null. Every text is searched once and stored with its candidates.
     """
-    found = candidates(docs.select(F.lit(0).alias("_id"), F.col(text_col).alias("_text")), "_id", "_text")
-    accepted = set(accepted_patterns(found))
-
-    def clean(text):
-        out, done = [], 0
-        for kind, start, end, base, votes in sorted(_all_spans(text), key=lambda s: (s[1], -s[2])):
-            if base or votes in accepted:
-                if start >= done:
-                    out += [text[done:start], f"<{kind}>"]
-                done = max(done, end)
-        return "".join([*out, text[done:]])
+    found = write_and_read(candidates(docs, text_col), "span_candidates")
+    marked = found.withColumn("_spans", _accepted(found)).drop("_others")
 
     def run(batches):
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 at = part.schema.get_field_index(text_col)
-                texts = [t if t is None else clean(t) for t in part[text_col].to_pylist()]
-                yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+                texts = [_clean(t, s) if s else t for t, s in zip(part[text_col].to_pylist(), part["_spans"].to_pylist())]
+                changed = part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+                yield changed.drop_columns(["_spans"])
 
-    return docs.mapInArrow(released(run), docs.schema)
+    return marked.mapInArrow(released(run), marked.drop("_spans").schema)

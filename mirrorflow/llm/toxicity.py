@@ -87,7 +87,7 @@ def train(
     label_col: str = "toxic",
     max_documents: int = 12_000,
     epochs: int = 3,
-    alpha: float = 1.0,
+    alpha: float = 2.0,
     beta: float = 1.0,
     l1: float = 6.0,
     l2: float = 0.0,
@@ -96,7 +96,8 @@ def train(
 
     FTRL visits examples one after the other, so this bounded sample is read by
     one task, in an order set by the hash of the id. Rows with a null label are
-    ignored. Without any labelled row the model scores everything 0.5.
+    ignored. Without any labelled row the model scores everything 0.5. The default
+    rate and penalties had the least loss in cross-validation within training rows.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1))
     sample = (

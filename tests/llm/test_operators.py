@@ -369,3 +369,35 @@ def test_similar_vectors_across_shards(spark):
 
 def test_similar_vectors_of_an_empty_table(spark):
     assert embeddings.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_base_spans_equal_the_plain_patterns():
+    kinds = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, span):
+        digits = re.sub("[^0-9]", "", span)
+        if kind == "ip":
+            return all(int(p) < 256 for p in span.split("."))
+        if kind == "card":
+            doubled = sum(sum(map(int, str(int(d) * (1 + k % 2)))) for k, d in enumerate(reversed(digits)))
+            return 13 <= len(digits) <= 19 and doubled % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    r = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(r.choice(["a", "b.c", "@", ".", "-", " ", "+", "(", "1", "4", "0", "255", "4111 1111", "10.0.0"]) for _ in range(r.randrange(18)))
+        want = [(k, m.start(), m.end()) for k, p in kinds.items() for m in re.finditer(p, text) if valid(k, m[0])]
+        assert personal_data.base_spans(text) == want, text
+
+
+def test_candidates_without_support_count_against_their_kind(spark):
+    # names and sentences made up for the test
+    texts = ["Then Karl Weber spoke.", *["We saw Green Hills again."] * 400, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.candidates(docs)
+    assert found.where("size(_others) > 0 or size(_spans) > 0").count() == 401
+    kept = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(docs).collect()}
+    assert kept[0] == 1 and sum(kept.values()) == 1 and len(kept) == 402
