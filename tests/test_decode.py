@@ -65,3 +65,10 @@ def test_route_is_exact_and_copies_count_once(spark):
     d = decode(spark.createDataFrame(rows, FEED_SCHEMA), PURCHASING)
     routed = d.where(F.col("route").isNotNull()).dropDuplicates(["kafka_partition", "kafka_offset"])
     assert routed.count() == 1
+
+
+def test_conversions_do_not_multiply_with_fields(spark):
+    decoded = _decoded(spark, [envelope(item())])
+    kinds = {k for spec in PURCHASING.values() for _, k in spec.typed_fields}
+    checks = decoded._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+    assert 0 < checks <= len(kinds)
