@@ -72,3 +72,13 @@ def test_conversions_do_not_multiply_with_fields(spark):
     kinds = {k for spec in PURCHASING.values() for _, k in spec.typed_fields}
     checks = decoded._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
     assert 0 < checks <= len(kinds)
+
+
+def test_dates_are_cast_without_a_formatter(spark):
+    texts = ["2024-02-29", "2026-02-29", "2026-13-01", "2026-2-01", " 2026-02-01", "2026-02-01\n", "2026-02-01T00", "0101-01-01", "9999-12-31"]
+    decoded = _decoded(spark, [envelope(item(AEDAT=text)) for text in texts])
+    good = [text for text, r in zip(texts, decoded.orderBy("kafka_offset").collect()) if r.status == "accepted"]
+    assert good == ["2024-02-29", "0101-01-01", "9999-12-31"]
+    typed = accepted_changes(decoded, EKPO)
+    assert sorted(str(r.AEDAT) for r in typed.select("AEDAT").collect()) == sorted(good)
+    assert "gettimestamp" not in typed._jdf.queryExecution().optimizedPlan().toString()
