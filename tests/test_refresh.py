@@ -1,7 +1,12 @@
+from datetime import datetime
+from threading import Barrier
+
 from feedmaker import envelope, header, hist, item, sched, write_folder
 from brute_force import as_set, load_inputs, replay_windows
 from mirrorflow.operators.golden import GOLDEN_KEY
+from mirrorflow.operators.refresh import state_points
 from mirrorflow.plans import golden
+from mirrorflow.session import at_once
 
 # Changes spread over windows, made up to make golden rows go stale in
 # upsert mode: the header flips away from UB and back, a delivery stops
@@ -53,3 +58,23 @@ def test_replace_matches_window_replay_and_full_build(spark, tmp_path):
 def test_upsert_matches_window_replay_on_test_tables(spark, sf_small):
     expected = as_set(replay_windows(*load_inputs(spark, sf_small)))
     assert as_set(golden.golden_refresh_upsert(spark, sf_small).toPandas()) == expected
+
+
+def test_versions_of_a_row_meet_in_one_shuffle(spark):
+    at = datetime(2026, 3, 2)
+    ranks = spark.createDataFrame([("1", at, 1, 1)], "EBELN string, win timestamp_ntz, rank int, m int")
+    base = spark.createDataFrame([("100", "1", "NB", 0), ("100", "1", "UB", 1)], "MANDT string, EBELN string, BSART string, _ord int")
+    changes = spark.createDataFrame([("100", "1", "STO", 2, at)], "MANDT string, EBELN string, BSART string, _ord int, kafka_ts timestamp_ntz")
+    points = state_points(base, changes, ranks, ["MANDT", "EBELN"], 15)
+    assert points._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(MANDT") == 1
+    assert sorted((r.BSART, r.r) for r in points.collect()) == [("STO", 1), ("UB", 0)]
+
+
+def test_independent_steps_run_side_by_side(spark):
+    both = Barrier(2, timeout=30)  # passed only when two steps wait at it together
+
+    def step(n: int) -> int:
+        both.wait()
+        return spark.range(n).count()
+
+    assert at_once(spark, lambda: step(1), lambda: step(2)) == [1, 2]
