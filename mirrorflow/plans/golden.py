@@ -9,11 +9,14 @@ return it read back, which also cuts the lineage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorflow.functions.decode import accepted_changes, snapshot_order
-from mirrorflow.operators.golden import GOLDEN_COLUMNS, GOLDEN_KEY, golden_rows
+from mirrorflow.operators.golden import GOLDEN_COLUMNS, GOLDEN_INPUTS, GOLDEN_KEY, golden_rows
+from mirrorflow.operators.mirror import upsert
 from mirrorflow.operators.refresh import (
     OrderStates,
     golden_by_period,
@@ -28,7 +31,7 @@ from mirrorflow.operators.refresh import (
 from mirrorflow.operators.refresh_log import refresh_sizes
 from mirrorflow.plans.activity import accepted_deliveries, changed_orders_per_window
 from mirrorflow.plans.context import FeedContext
-from mirrorflow.session import write_and_read
+from mirrorflow.session import at_once, write_and_read
 from mirrorflow.specs import PURCHASING
 
 LONG_RUNNING_ORDER = "4700000010"  # the transfer order golden_for_order follows
@@ -96,10 +99,14 @@ def refresh_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_inputs(ctx: FeedContext) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Snapshot mirrors (rank 0) and accepted typed changes with arrival time, per tag."""
+    """Snapshot mirrors (rank 0) and accepted typed changes with arrival time, per tag.
+
+    The changes are stored, so that each value is converted once for all that reads them.
+    """
     base = {tag: ctx.snapshot(tag).withColumn("_ord", snapshot_order()) for tag in PURCHASING}
-    changes = {tag: accepted_changes(ctx.parsed, spec, "kafka_ts") for tag, spec in PURCHASING.items()}
-    return base, changes
+    typed = {tag: accepted_changes(ctx.parsed, spec, "kafka_ts") for tag, spec in PURCHASING.items()}
+    stored = at_once(ctx.spark, *[partial(write_and_read, rows, f"changes_{tag}") for tag, rows in typed.items()])
+    return base, dict(zip(typed, stored))
 
 
 def golden_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +117,10 @@ def golden_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = FeedContext(spark, data_dir, materialize=True)
     for tag in PURCHASING:
         ctx.stored_mirror(tag)
-    return write_and_read(_upserted(ctx), "golden")
+    return write_and_read(_upserted(ctx, *_batch_inputs(ctx)), "golden")
 
 
-def _upserted(ctx: FeedContext) -> DataFrame:
-    base, changes = _batch_inputs(ctx)
+def _upserted(ctx: FeedContext, base: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
     out = windowed_upsert(
         ctx.snapshot_golden(), base, changes, ctx.confirm_texts, ctx.ship_texts, REFRESH_SECONDS
     )
@@ -140,9 +146,11 @@ def golden_refresh_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_golden_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert-maintained golden rows that a full rebuild no longer produces as they are."""
     ctx = FeedContext(spark, data_dir, materialize=True)
-    upsert, rebuild = _upserted(ctx), ctx.golden()
+    base, changes = _batch_inputs(ctx)
+    upserted = _upserted(ctx, base, changes)
+    rebuild = ctx.golden_over({tag: upsert(base[tag], changes[tag], spec, GOLDEN_INPUTS[tag]) for tag, spec in PURCHASING.items()})
     rb = rebuild.select(*GOLDEN_KEY, F.struct(*GOLDEN_COLUMNS).alias("_rb"))
-    up = upsert.select(*GOLDEN_KEY, F.struct(*GOLDEN_COLUMNS).alias("_up"))
+    up = upserted.select(*GOLDEN_KEY, F.struct(*GOLDEN_COLUMNS).alias("_up"))
     matched = up.join(rb, GOLDEN_KEY, "left").groupBy(*GOLDEN_KEY).agg(
         F.max(F.col("_rb").isNotNull().cast("int")).alias("_has_key"),
         F.max(F.col("_up").eqNullSafe(F.col("_rb")).cast("int")).alias("_same"),

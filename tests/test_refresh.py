@@ -70,6 +70,11 @@ def test_versions_of_a_row_meet_in_one_shuffle(spark):
     assert sorted((r.BSART, r.r) for r in points.collect()) == [("STO", 1), ("UB", 0)]
 
 
+def test_stale_rows_are_found_without_typing_the_feed_again(spark, tmp_path):
+    stale = golden.stale_golden_rows(spark, write_folder(spark, str(tmp_path / "s"), WINDOWED, SNAPSHOT))
+    assert not [f for f in stale.inputFiles() if "decoded_feed" in f]
+
+
 def test_independent_steps_run_side_by_side(spark):
     both = Barrier(2, timeout=30)  # passed only when two steps wait at it together
 
