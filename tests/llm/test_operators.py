@@ -9,11 +9,12 @@ import re
 from importlib.resources import files as package_files
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mirrorflow.llm import embeddings, exact_dedup, jaccard, language, licenses, packing, personal_data, segmentation
+from mirrorflow.llm import embeddings, exact_dedup, jaccard, language, licenses, packing, personal_data, segmentation, tokens
 from mirrorflow.llm import token_counts, toxicity
 from mirrorflow.session import new_work_dir
 
@@ -189,6 +190,24 @@ def test_pipeline_ends_with_the_token_ids(spark, docs, texts):
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 1]
 
 
+def test_each_part_of_a_word_is_encoded_once(monkeypatch):
+    tokenizer = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded, library = [], tokenizer.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **kw):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **kw)
+
+    tokenizer.tokenizer = Recorder()
+    monkeypatch.setattr(tokens, "SLICE", 1)  # each text is a slice of its own
+    texts = ["Early birds, early", "", "EARLY, birds!", "it's 12.5% \u00c9t\u00e9, e\u0301te\u0301 early...", None, "..."]
+    found = [ids.tolist() for _, _, ids in tokenizer.encode(pa.array(texts), 1)]
+    assert found == [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    assert len(encoded) == len(set(encoded))
+    assert encoded.count("early") == 1
+
+
 def test_best_fit_takes_the_tightest_window():
     assert packing.best_fit([7, 6, 4, 3, 2], 10) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0])
 
