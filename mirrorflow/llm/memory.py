@@ -20,6 +20,14 @@ def release_unused() -> None:
         trim(0)
 
 
+def reuse_freed() -> None:
+    """Let the C library reuse the memory of large arrays, which it would fetch anew from the system for each one."""
+    mallopt = getattr(ctypes.CDLL(None), "mallopt", None)  # glibc only
+    if mallopt:
+        mallopt(-3, 32 << 20)  # M_MMAP_THRESHOLD, at its greatest
+        mallopt(-1, 256 << 20)  # M_TRIM_THRESHOLD
+
+
 def released(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
     """`run`, giving back unused memory at its end, so that a worker's next task starts small."""
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mirrorflow.llm.memory import released, reuse_freed
 from mirrorflow.llm.words import mix, text_slices
 
 LATTICE_BYTES = 2_000_000
@@ -211,11 +212,16 @@ class Lattice:
         order = np.argsort(np.concatenate(owner), kind="stable")
         return np.concatenate(owner)[order], np.concatenate(edges)[order]
 
-    def ids(self, edges: np.ndarray, first_byte: int) -> list[int]:
+    def ids(self, edges: np.ndarray, first_byte: int) -> tuple[np.ndarray, np.ndarray]:
+        """(token ids of the edges in a row, how many each edge has): one for a piece, one a byte for a bare character."""
         found = self.piece[edges]
-        if (found >= 0).all():
-            return found
-        return np.array([i for p in found.tolist() for i in ([p] if p >= 0 else [first_byte + b for b in chr(-1 - p).encode("utf-8", "replace")])])
+        bare = found < 0
+        codes = -1 - found[bare]
+        sizes = np.ones(len(found), np.int64)
+        sizes[bare] += (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+        ids = np.repeat(found, sizes)
+        ids[np.repeat(bare, sizes)] = np.frombuffer(codes.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8).astype(np.int64) + first_byte
+        return ids, sizes
 
 
 @lru_cache(maxsize=1)
@@ -247,7 +253,8 @@ class _Text:
 
     def add(self, words: np.ndarray, edges: np.ndarray, value: float, since: int) -> None:
         """Take in a path that branches off at step `since`, with the regions its later steps open."""
-        before = np.r_[0.0, np.cumsum(self.lattice.log_p[edges])]
+        before = np.zeros(len(edges) + 1)
+        np.cumsum(self.lattice.log_p[edges], out=before[1:])
         rest = 1 - self.lattice.p[edges]
         node = self.lattice.source[edges]
         single = self.lattice.first[node + 1] - self.lattice.first[node] == 1
@@ -278,7 +285,7 @@ class _Text:
         taken.append(edge)
         left = sums[-1] - self.lattice.p[edge] if len(options) > 1 else 0.0
         self.values[path][step] = _below(before[step] + np.log(left), value, draw[1]) if left > 0 else -np.inf
-        return words[: step + 1], np.r_[edges[:step], edge], value, step + 1
+        return words[: step + 1], np.append(edges[:step], edge), value, step + 1
 
 
 def _sample(lattice: Lattice, rows: np.ndarray, forms: np.ndarray, keys: np.ndarray, k: int) -> list[_Text]:
@@ -307,7 +314,7 @@ def _sample(lattice: Lattice, rows: np.ndarray, forms: np.ndarray, keys: np.ndar
             own = slice(cuts[i], cuts[i + 1])
             if value is None:
                 value = float(-np.log(-np.log(texts[i].draws(-2, 1)[0])))
-            path = (np.r_[head_words, walked[own]], np.r_[head, edges[own]]) if since else (walked[own], edges[own])
+            path = (np.concatenate((head_words, walked[own])), np.concatenate((head, edges[own]))) if since else (walked[own], edges[own])
             texts[i].add(*path, value, since)
         if turn + 1 < k:
             heads = {i: b for i in heads if (b := texts[i].branch())}
@@ -315,17 +322,20 @@ def _sample(lattice: Lattice, rows: np.ndarray, forms: np.ndarray, keys: np.ndar
 
 
 def _result(ids: pa.Array, documents: pa.Array, texts: list[_Text], vocabulary: Vocabulary) -> pa.RecordBatch:
-    row, sample, pieces, log_prob, log_inclusion = [], [], [], [], []
+    row, sample, ways, log_prob, log_inclusion = [], [], [], [], []
     for i, text in enumerate(texts):
         limit = text.best()[0]
         for s, (_, edges, before) in enumerate(text.paths):
             gap = float(before[-1]) - limit
             row.append(i)
             sample.append(s)
-            pieces.append(np.asarray(text.lattice.ids(edges, vocabulary.first_byte), np.int32))
+            ways.append(edges)
             log_prob.append(float(before[-1]))
             log_inclusion.append(0.0 if gap > 30 else gap if gap < -30 else float(np.log(-np.expm1(-np.exp(gap)))))
-    rows, segmented = pa.array(row, pa.int64()), pa.array(pieces, pa.list_(pa.int32()))
+    pieces, sizes = texts[0].lattice.ids(np.concatenate(ways), vocabulary.first_byte)
+    ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum([len(edges) for edges in ways]))]
+    rows = pa.array(row, pa.int64())
+    segmented = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces, pa.int32()))
     columns = [ids.take(rows), pa.array(sample, pa.int32()), segmented, pa.array(log_prob, pa.float64())]
     columns += [pa.array(log_inclusion, pa.float64()), pc.equal(vocabulary.decode(segmented), documents.take(rows))]
     return pa.RecordBatch.from_arrays(columns, ["id", "sample", "ids", "log_prob", "log_inclusion", "restored"])
@@ -347,6 +357,7 @@ def sample_segmentations(
     """
 
     def run(batches):
+        reuse_freed()
         vocabulary = _vocabulary(model_path)
         for batch in batches:
             keys = np.asarray(batch["id"].fill_null(-1), np.int64).view(np.uint64)
@@ -365,7 +376,7 @@ def sample_segmentations(
                     first = last
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, _OUT).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(released(run), _OUT).withColumnRenamed("id", id_col)
 
 
 def decode_segmentations(segmented: DataFrame, model_path: str) -> DataFrame:

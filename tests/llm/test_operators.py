@@ -420,3 +420,11 @@ def test_candidates_without_support_count_against_their_kind(spark):
     assert found.where("size(_others) > 0 or size(_spans) > 0").count() == 401
     kept = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(docs).collect()}
     assert kept[0] == 1 and sum(kept.values()) == 1 and len(kept) == 402
+
+
+def test_lattice_gives_the_ids_of_many_edges_at_once():
+    lattice = object.__new__(segmentation.Lattice)
+    lattice.piece = np.array([7, -1 - ord("\n"), -1 - ord("\u00e9"), 9, -1 - ord("\U0001f600")])
+    ids, sizes = lattice.ids(np.array([3, 1, 0, 4, 2]), 100)
+    assert sizes.tolist() == [1, 1, 1, 4, 2]
+    assert ids.tolist() == [9, 110, 7, *[100 + b for b in "\U0001f600\u00e9".encode()]]
